@@ -30,5 +30,12 @@ def fold_term(text: Column | str) -> Column:
     Spark has no NFKC built-in, so the folding runs as one Arrow-batched
     pandas function, applied only to search lines after the cheap filters.
     """
+    from pyspark.sql import SparkSession
+
+    from helpwise.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     c = F.col(text) if isinstance(text, str) else text
     return _fold_series(c)

@@ -54,3 +54,33 @@ def ensure_dir(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Python functions that Spark runs on executors (pandas UDFs, the state
+    function of a stateful stream) import ``helpwise`` there.  Deployments
+    usually pass the package with ``--py-files``; this does the same from a
+    running session by zipping the installed package into the work folder.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(new_run_dir(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "helpwise.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
