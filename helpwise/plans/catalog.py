@@ -48,6 +48,9 @@ BATCH_JOBS: dict[str, Job] = {
     "ticket_volume_by_queue": reports.ticket_volume_by_queue,
     "deflection_by_language_match": reports.deflection_by_language_match,
     "user_sessions": reports.user_sessions,
+    "failed_deflections": reports.failed_deflections,
+    "late_ticket_deflections": reports.late_ticket_deflections,
+    "timeout_deflections": reports.timeout_deflections,
     "faq_ticket_absorption": absorption.faq_ticket_absorption,
     "delivery_reconciliation": quality.delivery_reconciliation,
     "event_quality_report": quality.event_quality_report,

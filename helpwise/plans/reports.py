@@ -479,3 +479,18 @@ def user_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFram
 def current_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One current profile per visitor (see ``write_current_profiles`` for the table)."""
     return _profiles(spark, folder)
+
+
+def failed_deflections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads followed by a ticket within the failure threshold."""
+    return load_verdicts(spark, folder).where(F.col("FDefCount") == 1)
+
+
+def late_ticket_deflections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads followed by a ticket only after the failure threshold (successes)."""
+    return load_verdicts(spark, folder).where(scoring.outcome() == "late_ticket")
+
+
+def timeout_deflections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads followed by silence for the idle timeout (successes)."""
+    return load_verdicts(spark, folder).where(scoring.is_timeout())
