@@ -27,7 +27,7 @@ def verdict_set(df):
     )
 
 
-# The reference's own scenario: 20 events of 6 visitors over three files.
+# A three-file scenario: 20 events of 6 visitors, with its known verdicts.
 GOLDEN = [
     ("10:00:00", "u1", "f1", "f"), ("10:01:00", "u1", "f2", "f"), ("10:02:00", "u1", "f3", "f"),
     ("10:00:00", "u2", "f1", "f"), ("10:01:00", "u2", "f2", "f"), ("10:02:00", "u2", "f3", "f"),
