@@ -43,16 +43,19 @@ def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = cleaning.distinct_lines(tables.faq_events(spark, folder))
     status = cleaning.line_status()
+    clean_read = (status == "clean") & (F.col("type") == READ)
     per = lines.select(
         "src_file",
         status.alias("status"),
-        F.when((status == "clean") & (F.col("type") == READ), F.col("eid")).alias("read_eid"),
+        clean_read.alias("_clean_read"),
+        F.when(clean_read, F.col("eid")).alias("read_eid"),
     ).groupBy("src_file", "read_eid").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s)
           for s in ("clean", "ignored", "blank", "type_variant", "bad_ts", "null_uid")],
         F.count(F.lit(1)).alias("lines"),
-        F.count("read_eid").alias("_reads"),
+        F.count(F.when(F.col("_clean_read"), 1)).alias("_reads"),
     )
+    # A read whose id is missing (null) names no catalog article either.
     catalog = tables.faq_articles(spark, folder).select(F.col("eid").alias("read_eid"), F.lit(1).alias("_known"))
     per = per.join(catalog, "read_eid", "left")
     cols = ["lines", "clean", "ignored", "blank", "type_variant", "bad_ts", "null_uid"]
@@ -138,7 +141,7 @@ def faq_read_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_faq_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads of FAQ ids missing from the catalog."""
+    """Reads of FAQ ids missing from the catalog (a missing, null id included)."""
     reads = cleaning.clean_lines(tables.faq_events(spark, folder)).where(F.col("type") == READ)
     per = reads.groupBy("eid").agg(
         F.count(F.lit(1)).alias("reads"), F.countDistinct("uid").alias("readers"),

@@ -55,7 +55,7 @@ def category_deflection_rate(spark: SparkSession, folder: str) -> DataFrame:
     catalog = tables.faq_articles(spark, folder).select("eid", "category")
     joined = per_faq.join(catalog, "eid", "left")
     out = joined.groupBy("category").agg(
-        F.count(F.lit(1)).alias("faqs"),
+        F.count("eid").alias("faqs"),
         F.sum("verdicts").cast("bigint").alias("verdicts"),
         F.sum("successful").cast("bigint").alias("successful"),
         F.sum("failed").cast("bigint").alias("failed"),

@@ -15,5 +15,5 @@ SELECT src_file, count(*) AS lines, count(*) FILTER (WHERE status = 'clean') AS
        count(*) FILTER (WHERE status = 'ignored') AS ignored, count(*) FILTER (WHERE status = 'blank') AS blank,
        count(*) FILTER (WHERE status = 'type_variant') AS type_variant, count(*) FILTER (WHERE status = 'bad_ts') AS bad_ts,
        count(*) FILTER (WHERE status = 'null_uid') AS null_uid,
-       count(*) FILTER (WHERE status = 'clean' AND type = 'f' AND eid NOT IN (SELECT eid FROM faq_articles)) AS unknown_faq
+       count(*) FILTER (WHERE status = 'clean' AND type = 'f' AND (eid IS NULL OR eid NOT IN (SELECT eid FROM faq_articles))) AS unknown_faq
 FROM st GROUP BY src_file

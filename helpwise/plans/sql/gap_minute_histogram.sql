@@ -7,7 +7,7 @@ WITH clean AS (
 ), paired_clean AS (
   SELECT *, lead(eventTime) OVER w AS nt, lead(eid) OVER w AS ne, lead(type) OVER w AS ny,
          lag(eventTime) OVER w AS pt, lag(eid) OVER w AS pe, lag(type) OVER w AS py
-  FROM clean WINDOW w AS (PARTITION BY uid ORDER BY eventTime, type, eid)
+  FROM clean WINDOW w AS (PARTITION BY uid ORDER BY eventTime, type, eid NULLS FIRST)
 )
 SELECT CAST(CASE WHEN ((epoch_us(nt) - epoch_us(eventTime)) // 1000000) // 60 <= 60 THEN ((epoch_us(nt) - epoch_us(eventTime)) // 1000000) // 60 ELSE 61 END AS BIGINT) AS bucket, count(*) AS pairs
 FROM paired_clean WHERE type = 'f' AND ny = 'i' GROUP BY ALL

@@ -11,4 +11,4 @@ clean_lines AS (
     AND try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 )
 SELECT eid, count(*) AS reads, count(DISTINCT uid) AS readers, min(eventTime) AS first_seen, max(eventTime) AS last_seen
-FROM clean_lines WHERE type = 'f' AND eid NOT IN (SELECT eid FROM faq_articles) GROUP BY eid
+FROM clean_lines WHERE type = 'f' AND (eid IS NULL OR eid NOT IN (SELECT eid FROM faq_articles)) GROUP BY eid

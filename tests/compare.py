@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -59,6 +60,7 @@ def assert_same(spark_df, con, sql: str) -> None:
     got = rows_of_spark(spark_df)
     assert len(got) == len(expected), (len(got), len(expected))
     if got != expected:
-        missing = [r for r in expected if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(expected)][:5]
+        g, e = Counter(got), Counter(expected)
+        missing = list((e - g).elements())[:5]
+        extra = list((g - e).elements())[:5]
         raise AssertionError(f"missing {missing} extra {extra}")
