@@ -32,10 +32,14 @@ VERDICT_COLUMNS = [
 ]
 
 
-def next_event(clean: DataFrame, params: ScoringParams = DEFAULT) -> DataFrame:
-    """Clean events with ``next`` (eventTime, eid, type) of the same visitor."""
+def next_event(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool = False) -> DataFrame:
+    """Clean events with ``next`` (eventTime, eid, type) of the same visitor.
+
+    With ``distinct``, identical events count once.
+    """
     return with_neighbours(
-        clean.select("uid", "eventTime", "eid", "type"), slice_seconds=params.slice_seconds
+        clean.select("uid", "eventTime", "eid", "type"), slice_seconds=params.slice_seconds,
+        distinct=distinct,
     )
 
 

@@ -41,6 +41,7 @@ def with_neighbours(
     nxt: str | None = "next",
     prev: str | None = None,
     keep_slice: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add the next and/or previous row of the same key as struct columns.
 
@@ -48,12 +49,22 @@ def with_neighbours(
     ``carry`` columns of the neighbour in ``order``, or null at the ends of the
     key's sequence.  ``order`` must start with ``time_col``.  Rows with a null
     key get neighbours only within their slice and should be filtered first.
+
+    With ``distinct``, rows equal in the key and all ``order`` columns (which
+    must then identify a row) are kept once.  Such copies are adjacent in the
+    window's order, so they are dropped inside the same (key, slice) window,
+    without a shuffle of their own.
     """
     if order[0] != time_col:
         raise ValueError("the order must start with the time column")
     carry = list(carry)
     w = Window.partitionBy(key, SLICE).orderBy(*order)
     d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds))
+    if distinct:
+        same = F.lit(True)
+        for c in order:
+            same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+        d = d.withColumn("_copy", F.lag(F.lit(True)).over(w).isNotNull() & same).where(~F.col("_copy")).drop("_copy")
     # Plain columns cross the shuffle; neighbours are read after it.
     d = d.withColumn("_has_nb", F.lead(F.lit(True)).over(w)).withColumn(
         "_has_pb", F.lag(F.lit(True)).over(w)
@@ -105,7 +116,11 @@ def carry_marker(
     slice edges the per-slice extreme is carried over the small boundary
     table, so no task ever holds a whole visitor.
     """
-    d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds)).withColumn("_mk", marker)
+    # Reuse a slice column left by ``with_neighbours(keep_slice=True)``: the
+    # rows are then already partitioned by (key, slice) and need no exchange.
+    own_slice = SLICE not in df.columns
+    d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds)) if own_slice else df
+    d = d.withColumn("_mk", marker)
     if forward:
         frame = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         within = F.max("_mk").over(frame)
@@ -121,11 +136,12 @@ def carry_marker(
     carried = edges.withColumn(
         "_carried", pick.over(Window.partitionBy(key).orderBy(SLICE).rowsBetween(*carry_frame))
     ).select(key, SLICE, "_carried")
-    return (
+    out = (
         d.join(carried, [key, SLICE], "left")
         .withColumn(name, F.coalesce("_within", "_carried"))
-        .drop("_mk", "_within", "_carried", SLICE)
+        .drop("_mk", "_within", "_carried")
     )
+    return out.drop(SLICE) if own_slice else out
 
 
 def sessions(
@@ -141,17 +157,42 @@ def sessions(
     A row starts a new session when it is the key's first row or comes more
     than ``gap_seconds`` after the previous row; its session start is the
     latest start at or before it.
+
+    One pass per (key, slice) window finds the starts inside each slice and
+    their running maximum.  Whether a slice's first row starts a session, and
+    the latest start before the slice, depend only on earlier slices; both
+    come from a per-slice summary (first, last and latest inner start), which
+    is one row per key and slice, ordered by a small window per key.
     """
     order = tuple(order or (time_col,))
-    d = with_neighbours(
-        df, key=key, order=order, carry=(time_col,), slice_seconds=slice_seconds,
-        time_col=time_col, nxt=None, prev="_prev",
+    t = F.unix_seconds(F.col(time_col))
+    w = Window.partitionBy(key, SLICE).orderBy(*order)
+    d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds)).withColumn(
+        "_prev_t", F.lag(F.col(time_col)).over(w)
     )
-    starts = F.col("_prev").isNull() | (
-        F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col(f"_prev.{time_col}")) > gap_seconds
+    inner_start = F.col("_prev_t").isNotNull() & (t - F.unix_seconds("_prev_t") > gap_seconds)
+    d = d.withColumn("_inner", F.when(inner_start, F.col(time_col))).withColumn(
+        "_run", F.max("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    tagged = carry_marker(
-        d, F.when(starts, F.struct(F.col(time_col).alias("t"))), "_session",
-        key=key, order=order, time_col=time_col, slice_seconds=slice_seconds,
+    summary = d.groupBy(key, SLICE).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.max("_inner").alias("_inner_max")
+    )
+    ws = Window.partitionBy(key).orderBy(SLICE)
+    prev_last = F.lag("_last").over(ws)
+    summary = summary.withColumn(
+        "_first_starts",
+        prev_last.isNull() | (F.unix_seconds("_first") - F.unix_seconds(prev_last) > gap_seconds),
+    ).withColumn(
+        "_slice_latest", F.greatest("_inner_max", F.when(F.col("_first_starts"), F.col("_first")))
+    ).withColumn(
+        "_before", F.max("_slice_latest").over(ws.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    bridge = summary.select(key, SLICE, "_first", "_first_starts", "_before")
+    return (
+        d.join(bridge, [key, SLICE], "left")
+        .withColumn(
+            "session_start",
+            F.greatest("_run", F.when(F.col("_first_starts"), F.col("_first")), "_before"),
+        )
+        .drop("_prev_t", "_inner", "_run", "_first", "_first_starts", "_before", SLICE)
     )
-    return tagged.withColumn("session_start", F.col("_session.t")).drop("_prev", "_session")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.operators import cleaning, scoring
+from helpwise.operators import scoring
 from helpwise.params import DEFAULT, READ, TICKET
 from helpwise.plans.deflection import load_clean_events
 from helpwise.session import new_run_dir
@@ -26,7 +26,7 @@ from helpwise.session import new_run_dir
 
 def chain(clean: DataFrame, idle_seconds: int = DEFAULT.idle_seconds) -> tuple[DataFrame, DataFrame]:
     """Per-FAQ read counts with ticket shares, and move shares between FAQs."""
-    p = scoring.next_event(cleaning.unique_events(clean)).where(F.col("type") == READ)
+    p = scoring.next_event(clean, distinct=True).where(F.col("type") == READ)
     near = F.col("next").isNotNull() & (scoring.next_gap() <= idle_seconds)
     moves_to = F.when(near & (F.col("next.type") == READ), F.col("next.eid"))
     per = p.select("eid", (near & (F.col("next.type") == TICKET)).alias("_t"), moves_to.alias("_to"))

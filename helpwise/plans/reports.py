@@ -359,8 +359,8 @@ def deflection_threshold_sweep(spark: SparkSession, folder: str, thresholds=rang
 
 def tickets_without_read(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and issue type: tickets, and those with no read in the ten minutes before."""
-    u = cleaning.unique_events(load_clean_events(spark, folder))
-    d = with_neighbours(u, nxt=None, prev="prev", slice_seconds=DEFAULT.slice_seconds)
+    u = load_clean_events(spark, folder)
+    d = with_neighbours(u, nxt=None, prev="prev", slice_seconds=DEFAULT.slice_seconds, distinct=True)
     tickets = d.where(F.col("type") == TICKET)
     without = (
         F.col("prev").isNull()
@@ -374,8 +374,7 @@ def tickets_without_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def faq_next_read_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one FAQ read directly followed by another within the idle timeout."""
-    u = cleaning.unique_events(load_clean_events(spark, folder))
-    p = scoring.next_event(u)
+    p = scoring.next_event(load_clean_events(spark, folder), distinct=True)
     step = (
         (F.col("type") == READ)
         & (F.col("next.type") == READ)
@@ -388,8 +387,7 @@ def faq_next_read_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def faq_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
     """Average seconds readers stay on an FAQ before their next read or ticket."""
-    u = cleaning.unique_events(load_clean_events(spark, folder))
-    p = scoring.next_event(u).where(
+    p = scoring.next_event(load_clean_events(spark, folder), distinct=True).where(
         (F.col("type") == READ) & F.col("next").isNotNull() & (scoring.next_gap() <= DEFAULT.idle_seconds)
     )
     return p.groupBy("eid").agg(
@@ -406,8 +404,9 @@ def ticket_read_paths(spark: SparkSession, folder: str) -> DataFrame:
     that opening, counted by one aggregate instead of walking back per ticket.
     """
     idle = DEFAULT.idle_seconds
-    u = cleaning.unique_events(load_clean_events(spark, folder))
-    d = with_neighbours(u, nxt=None, prev="prev", slice_seconds=DEFAULT.slice_seconds)
+    u = load_clean_events(spark, folder)
+    d = with_neighbours(u, nxt=None, prev="prev", slice_seconds=DEFAULT.slice_seconds, keep_slice=True,
+                        distinct=True)
     prev_gap = gap_seconds(F.col("prev.eventTime"), F.col("eventTime"))
     opens = (F.col("type") == READ) & (
         F.col("prev").isNull() | (F.col("prev.type") == TICKET) | (prev_gap > idle)
@@ -417,11 +416,11 @@ def ticket_read_paths(spark: SparkSession, folder: str) -> DataFrame:
     tagged = carry_marker(
         d.withColumn("_qualifies", qualifies), marker, "run", slice_seconds=DEFAULT.slice_seconds
     )
-    run_sizes = tagged.where(F.col("type") == READ).groupBy("uid", "run").agg(
+    run_sizes = tagged.drop("_slice").where(F.col("type") == READ).groupBy("uid", "run").agg(
         F.count(F.lit(1)).alias("reads_in_run")
     )
     tickets = tagged.where(F.col("_qualifies"))
-    return tickets.join(run_sizes, ["uid", "run"]).select(
+    return tickets.drop("_slice").join(run_sizes, ["uid", "run"]).select(
         "uid",
         F.col("eid").alias("ticket_eid"),
         F.col("eventTime").alias("ticket_time"),
