@@ -263,34 +263,23 @@ def ticket_volume_by_queue(spark: SparkSession, folder: str) -> DataFrame:
 def timeout_followup_tickets(spark: SparkSession, folder: str, within_seconds: int = 86400) -> DataFrame:
     """Per FAQ, how often a success by silence is followed by a ticket within a day.
 
-    Each timeout read becomes a probe placed ``idle_seconds`` after it; the
-    earliest ticket strictly after the probe is found by carrying ticket times
-    backwards through the visitor's sequence, so no read meets all tickets.
+    A read scored by silence has nothing within the idle timeout after it, so
+    the first ticket more than ``idle_seconds`` later is simply the next
+    ticket in the visitor's sequence.  It is found by carrying ticket times
+    backwards over the same (visitor, slice) partitioning that pairs each
+    read with its next event, so the events are shuffled once.
     """
-    clean = load_clean_events(spark, folder)
-    timeouts = scoring.deflection_verdicts(clean).where(scoring.is_timeout()).select(
-        "uid", "eid", F.col("eventTime").alias("read_time")
-    )
-    idle = DEFAULT.idle_seconds
-    probes = timeouts.select(
-        "uid",
-        (F.col("read_time") + F.make_dt_interval(secs=F.lit(idle))).alias("eventTime"),
-        F.lit(1).alias("_rank"), "eid", "read_time",
-    )
-    tickets = clean.where(F.col("type") == TICKET).select(
-        "uid", "eventTime", F.lit(0).alias("_rank"), F.lit(None).cast("string").alias("eid"),
-        F.lit(None).cast("timestamp").alias("read_time"),
+    clean = load_clean_events(spark, folder).select("uid", "eventTime", "eid", "type")
+    paired = with_neighbours(clean, slice_seconds=DEFAULT.slice_seconds, keep_slice=True)
+    ticket = F.when(F.col("type") == TICKET, F.struct("eventTime", "type", "eid"))
+    tagged = carry_marker(paired, ticket, "_next_ticket", forward=False, slice_seconds=DEFAULT.slice_seconds)
+    silent = (F.col("type") == READ) & (
+        F.col("next").isNull() | (scoring.next_gap() > DEFAULT.idle_seconds)
     )
-    both = probes.unionByName(tickets)
-    marker = F.when(F.col("_rank") == 0, F.struct(F.col("eventTime").alias("t"), F.col("_rank")))
-    tagged = carry_marker(
-        both, marker, "_next_ticket", order=("eventTime", "_rank"), forward=False,
-        slice_seconds=DEFAULT.slice_seconds,
-    ).where(F.col("_rank") == 1)
     followed = F.col("_next_ticket").isNotNull() & (
-        gap_seconds(F.col("read_time"), F.col("_next_ticket.t")) <= within_seconds
+        gap_seconds(F.col("eventTime"), F.col("_next_ticket.eventTime")) <= within_seconds
     )
-    out = tagged.groupBy("eid").agg(
+    out = tagged.drop("_slice").where(silent).groupBy("eid").agg(
         F.count(F.lit(1)).alias("timeouts"),
         F.count(F.when(followed, 1)).alias("followed"),
     )
