@@ -27,11 +27,6 @@ from helpwise.functions.timeparse import gap_seconds
 from helpwise.operators.sequence import with_neighbours
 from helpwise.params import DEFAULT, READ, TICKET, ScoringParams
 
-VERDICT_COLUMNS = [
-    "FDefCount", "SDefCount", "currentEid", "currentEventTime", "eid", "eventTime", "uid",
-]
-
-
 def next_event(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool = False) -> DataFrame:
     """Clean events with ``next`` (eventTime, eid, type) of the same visitor.
 

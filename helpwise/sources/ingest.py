@@ -28,11 +28,14 @@ EVENTS_SCHEMA = StructType([
 ])
 
 # Values are kept exactly as typed: no trimming.  Writers put a null as an
-# empty unquoted field and an empty string as "" (quoted).
+# empty unquoted field and an empty string as "" (quoted); a quote inside a
+# quoted field is doubled, as in standard CSV.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "quote": '"',
+    "escape": '"',
 }
 
 # Reading needs a null marker that no field holds: then an unquoted empty

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpwise.session import pin_utc
 
-RAW_EVENT_COLUMNS = ["ts", "uid", "eid", "type"]
 LOADED_EVENT_COLUMNS = ["ts", "uid", "eid", "type", "src_file", "line_no"]
 
 

@@ -19,8 +19,11 @@ from helpwise.streaming.scoring import clean_stream
 PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "1000000"}
 
 
-def _events(spark: SparkSession, paths: ChainPaths, per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", per_batch).parquet(paths.events)
+def _events(spark: SparkSession, paths: ChainPaths, per_batch: int | None = 1) -> DataFrame:
+    reader = spark.readStream.schema(EVENTS_SCHEMA)
+    if per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(paths.events)
 
 
 def _run_append(df: DataFrame, checkpoint: str, out: str) -> int:
@@ -41,9 +44,10 @@ def dedup_step(spark: SparkSession, paths: ChainPaths) -> None:
 
     The set of written (src_file, line_no) keys lives in the checkpoint's
     state store (RocksDB for large state), so restarts neither lose nor
-    repeat a line.
+    repeat a line.  The result does not depend on batch boundaries, so a run
+    takes all deliveries that have arrived in one batch.
     """
-    lines = _events(spark, paths).where(~is_blank()).dropDuplicates(["src_file", "line_no"])
+    lines = _events(spark, paths, per_batch=None).where(~is_blank()).dropDuplicates(["src_file", "line_no"])
     _run_append(
         lines.select("src_file", "line_no", "ts", "uid", "eid", "type"),
         paths.checkpoint("dedup"), f"{paths.root}/events_dedup",
