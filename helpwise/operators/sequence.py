@@ -196,3 +196,30 @@ def sessions(
         )
         .drop("_prev_t", "_inner", "_run", "_first", "_first_starts", "_before", SLICE)
     )
+
+
+def running_position(
+    df: DataFrame,
+    name: str,
+    key: str = "uid",
+    order: Sequence[str] = ("eventTime",),
+    time_col: str = "eventTime",
+    slice_seconds: int = 3600,
+) -> DataFrame:
+    """Add each row's 1-based position in its key's sequence.
+
+    Positions inside a slice come from ``row_number``; the rows of earlier
+    slices are counted on the per-slice summary and added, so a key's rows
+    are never numbered on one task.
+    """
+    w = Window.partitionBy(key, SLICE).orderBy(*order)
+    d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds)).withColumn("_rn", F.row_number().over(w))
+    counts = d.groupBy(key, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.withColumn(
+        "_before", F.sum("_n").over(Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
+    ).select(key, SLICE, "_before")
+    return (
+        d.join(before, [key, SLICE], "left")
+        .withColumn(name, (F.col("_rn") + F.coalesce("_before", F.lit(0))).cast("bigint"))
+        .drop("_rn", "_before", SLICE)
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from helpwise.functions.terms import fold_term
 from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators import cleaning
-from helpwise.params import TICKET
+from helpwise.operators.sequence import carry_marker, running_position, sessions
+from helpwise.params import DEFAULT, TICKET
 from helpwise.sources import tables
 
 SEARCH = "s"
@@ -50,38 +51,52 @@ def search_terms_before_ticket(spark: SparkSession, folder: str, top: int = 50,
                                window_seconds: int = 600) -> DataFrame:
     """Terms most often searched by a visitor in the ten minutes before a ticket.
 
-    A search at time s can only precede tickets in [s, s + window]; with time
-    buckets of the window's width a ticket in bucket B meets searches from
-    buckets B - 1 and B only.  Searches are first reduced to the earliest and
-    latest time per (visitor, term, bucket), so the join pairs each ticket
-    with the distinct terms its visitor searched nearby, never with every
-    search, and the (visitor, bucket) join key spreads a busy visitor over
-    many tasks.
+    A ticket at t counts for a term when the same visitor searched it in
+    [t - window, t], i.e. when t lies in the union of the intervals
+    [s, s + window] over that visitor's searches s of the term.  Searches are
+    chained per (visitor, term) into disjoint intervals (a new one starts
+    after a silence longer than the window), and the tickets inside an
+    interval [a, b] are counted as the visitor's ticket position at b minus
+    the position just before a.  Both positions come from carrying the latest
+    ticket forward through the visitor's time-ordered sequence, so no ticket
+    is ever paired with a search, and every step is partitioned by (visitor,
+    time slice), which spreads even a shared id over many tasks.
     """
+    slice_seconds = DEFAULT.slice_seconds
     lines = cleaning.distinct_lines(
         tables.faq_events(spark, folder).where(F.col("type").isin(SEARCH, TICKET) & F.col("uid").isNotNull())
     ).select("uid", "eid", "type", strict_event_time("ts").alias("eventTime")).where(
         F.col("eventTime").isNotNull()
     )
-    bucket = F.floor(F.unix_seconds("eventTime") / window_seconds).cast("bigint")
     searches = (
         lines.where(F.col("type") == SEARCH)
-        .select("uid", fold_term("eid").alias("term"), "eventTime")
-        .where(F.col("term").isNotNull())
-        .groupBy("uid", "term", bucket.alias("bucket"))
-        .agg(F.min("eventTime").alias("first_s"), F.max("eventTime").alias("last_s"))
-    )
-    tickets = lines.where(F.col("type") == TICKET).select("uid", "eventTime", "eid").distinct()
-    probes = tickets.select(
-        "uid", "eventTime", "eid",
-        F.explode(F.array(bucket, bucket - 1)).alias("bucket"), bucket.alias("_own"),
-    )
-    t = F.unix_seconds("eventTime")
-    hit = F.when(
-        F.col("bucket") == F.col("_own"), F.unix_seconds("first_s") <= t
-    ).otherwise(F.unix_seconds("last_s") >= t - window_seconds)
-    matched = probes.join(searches, ["uid", "bucket"]).where(hit)
-    per_term = matched.select("term", "uid", "eventTime", "eid").distinct().groupBy("term").agg(
-        F.count(F.lit(1)).alias("tickets_after")
+        .select(F.struct("uid", fold_term("eid").alias("term")).alias("_vt"), "eventTime")
+        .where(F.col("_vt.term").isNotNull())
     )
+    chained = sessions(searches, window_seconds, key="_vt", slice_seconds=slice_seconds)
+    intervals = chained.groupBy("_vt", "session_start").agg(F.max("eventTime").alias("_last"))
+    # Interval ends as probes: the start sorts before tickets of its second
+    # (exclusive), the end after them (inclusive).
+    probes = intervals.select(
+        F.col("_vt.uid").alias("uid"), F.col("_vt.term").alias("term"),
+        F.explode(F.array(
+            F.struct(F.col("session_start").alias("eventTime"), F.lit(0).alias("_ord"), F.lit(-1).alias("_sign")),
+            F.struct(
+                (F.col("_last") + F.make_dt_interval(secs=F.lit(window_seconds))).alias("eventTime"),
+                F.lit(2).alias("_ord"), F.lit(1).alias("_sign"),
+            ),
+        )).alias("_p"),
+    ).select("uid", "term", "_p.*", F.lit(None).cast("bigint").alias("_pos"))
+    tickets = running_position(
+        lines.where(F.col("type") == TICKET).select("uid", "eventTime", "eid").distinct(),
+        "_pos", order=("eventTime", "eid"), slice_seconds=slice_seconds,
+    ).select("uid", F.lit(None).cast("string").alias("term"), "eventTime", F.lit(1).alias("_ord"),
+             F.lit(0).alias("_sign"), "_pos")
+    marker = F.when(F.col("_ord") == 1, F.struct("eventTime", "_ord", "_pos"))
+    tagged = carry_marker(
+        probes.unionByName(tickets), marker, "_seen", order=("eventTime", "_ord"), slice_seconds=slice_seconds
+    ).where(F.col("_ord") != 1)
+    per_term = tagged.groupBy("term").agg(
+        F.sum(F.col("_sign") * F.coalesce(F.col("_seen._pos"), F.lit(0))).cast("bigint").alias("tickets_after")
+    ).where(F.col("tickets_after") >= 1)
     return _ranked(per_term, "tickets_after", top).select("rank", "term", "tickets_after")
