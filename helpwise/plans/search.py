@@ -10,6 +10,7 @@ from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators import cleaning
 from helpwise.operators.sequence import carry_marker, running_position, sessions
 from helpwise.params import DEFAULT, TICKET
+from helpwise.session import work_root
 from helpwise.sources import tables
 
 SEARCH = "s"
@@ -65,12 +66,18 @@ def search_terms_before_ticket(spark: SparkSession, folder: str, top: int = 50,
     slice_seconds = DEFAULT.slice_seconds
     lines = cleaning.distinct_lines(
         tables.faq_events(spark, folder).where(F.col("type").isin(SEARCH, TICKET) & F.col("uid").isNotNull())
-    ).select("uid", "eid", "type", strict_event_time("ts").alias("eventTime")).where(
-        F.col("eventTime").isNotNull()
-    )
+    ).select(
+        "uid", "eid", "type", strict_event_time("ts").alias("eventTime"),
+        F.when(F.col("type") == SEARCH, fold_term("eid")).alias("term"),
+    ).where(F.col("eventTime").isNotNull())
+    # The steps below branch several times over these rows; store them once
+    # (searches and tickets only, terms already folded) in the shared
+    # checkpoint folder instead of re-reading and re-folding per branch.
+    work_root(spark)
+    lines = lines.checkpoint(eager=True)
     searches = (
         lines.where(F.col("type") == SEARCH)
-        .select(F.struct("uid", fold_term("eid").alias("term")).alias("_vt"), "eventTime")
+        .select(F.struct("uid", "term").alias("_vt"), "eventTime")
         .where(F.col("_vt.term").isNotNull())
     )
     chained = sessions(searches, window_seconds, key="_vt", slice_seconds=slice_seconds)
