@@ -9,7 +9,7 @@ the ids already present and resumes at the first delivery not yet appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -52,15 +52,24 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The file's rows with their line number (the header is line 1).
 
-    Line numbers come from the position of each row in the file.  A CSV scan
-    yields rows in file order within each split and splits in byte order, so
-    ``zipWithIndex`` (which counts rows per split, then numbers them) gives
-    each row its position; this is the one place that needs the RDD API.
+    A CSV scan reads each split of a file in order, one split per task.
+    Within a split, ``monotonically_increasing_id`` numbers rows
+    consecutively, so a row's offset in its split is its id minus the split's
+    first id; the rows of earlier splits (ordered by their byte offset,
+    ``_metadata.file_block_start``) are counted on a per-split table of a few
+    rows and added.  Everything stays in the JVM.
     """
-    rows = read_event_csv(spark, path)
-    indexed = rows.rdd.zipWithIndex().map(lambda p: (*p[0], int(p[1]) + 2))
-    schema = StructType(RAW_SCHEMA.fields + [StructField("line_no", IntegerType())])
-    return spark.createDataFrame(indexed, schema)
+    rows = read_event_csv(spark, path).select(
+        *RAW_SCHEMA.fieldNames(),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = rows.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    blocks = blocks.withColumn(
+        "_before", F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_block", "_first", "_before")
+    line_no = F.col("_id") - F.col("_first") + F.coalesce("_before", F.lit(0)) + 2
+    return rows.join(blocks, "_block").select(*RAW_SCHEMA.fieldNames(), line_no.cast("int").alias("line_no"))
 
 
 def delivery_rows(spark: SparkSession, delivery_id: int, src_file: str, path: str) -> DataFrame:

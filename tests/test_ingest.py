@@ -55,3 +55,17 @@ def test_deliveries_append_once_in_order(spark, tmp_path):
     want = Counter([(1, "n1/a.csv", n) for n in a_lines] + [(3, "n1/a.csv", n) for n in a_lines]
                    + [(2, "n2/b.csv", 2)])
     assert got == want
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    lines = ["ts,uid,eid,type"] + [f"2024-03-04 10:00:00,u_{i},f{i % 13},f" for i in range(3000)]
+    path = write(tmp_path / "big", "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = numbered_lines(spark, path)
+        assert df.rdd.getNumPartitions() > 10
+        got = {r.line_no: r.uid for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {i + 2: f"u_{i}" for i in range(3000)}
