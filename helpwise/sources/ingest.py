@@ -49,27 +49,30 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(RAW_SCHEMA).csv(path)
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The file's rows with their line number (the header is line 1).
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Rows of one or more delivered files with their line number (the header is line 1).
 
     A CSV scan reads each split of a file in order, one split per task.
     Within a split, ``monotonically_increasing_id`` numbers rows
     consecutively, so a row's offset in its split is its id minus the split's
-    first id; the rows of earlier splits (ordered by their byte offset,
+    first id; the rows of the file's earlier splits (ordered by byte offset,
     ``_metadata.file_block_start``) are counted on a per-split table of a few
-    rows and added.  Everything stays in the JVM.
+    rows per file and added.  Everything stays in the JVM.  ``_file`` names
+    the file each row came from.
     """
-    rows = read_event_csv(spark, path).select(
+    rows = read_event_csv(spark, paths).select(
         *RAW_SCHEMA.fieldNames(),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    blocks = rows.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    blocks = blocks.withColumn(
-        "_before", F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_block", "_first", "_before")
+    blocks = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.sum("_n").over(earlier)).select("_file", "_block", "_first", "_before")
     line_no = F.col("_id") - F.col("_first") + F.coalesce("_before", F.lit(0)) + 2
-    return rows.join(blocks, "_block").select(*RAW_SCHEMA.fieldNames(), line_no.cast("int").alias("line_no"))
+    return rows.join(blocks, ["_file", "_block"]).select(
+        *RAW_SCHEMA.fieldNames(), line_no.cast("int").alias("line_no"), "_file"
+    )
 
 
 def delivery_rows(spark: SparkSession, delivery_id: int, src_file: str, path: str) -> DataFrame:
@@ -82,6 +85,29 @@ def delivery_rows(spark: SparkSession, delivery_id: int, src_file: str, path: st
     )
 
 
+def _plain_path(c):
+    """A path or URI without its scheme, for matching (``file:///a`` and ``/a`` agree)."""
+    return F.regexp_replace(c, "^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
+
+
+def chunk_rows(spark: SparkSession, chunk: list, resolve_path) -> DataFrame:
+    """Several deliveries read in one scan; a file delivered twice yields its lines twice.
+
+    A landed file may be a single file or a folder of part files, so each
+    row is matched on its own path or on its folder.
+    """
+    paths = sorted({resolve_path(r.src_file) for r in chunk})
+    lines = numbered_lines(spark, paths).where(~is_blank())
+    lines = lines.withColumn(
+        "_key", F.explode(F.array(_plain_path(F.col("_file")), _plain_path(F.regexp_replace("_file", "/[^/]*$", ""))))
+    )
+    keyed = spark.createDataFrame(
+        [(r.delivery_id, r.src_file, resolve_path(r.src_file).rstrip("/")) for r in chunk],
+        "delivery_id bigint, src_file string, _landed string",
+    ).withColumn("_key", _plain_path(F.col("_landed")))
+    return lines.join(keyed, "_key").select("delivery_id", "src_file", "line_no", "ts", "uid", "eid", "type")
+
+
 def appended_deliveries(spark: SparkSession, table_path: str) -> set[int]:
     """Delivery ids already in the events table (empty when it does not exist)."""
     try:
@@ -99,14 +125,18 @@ def ingest_deliveries(
     resolve_path,
     table_path: str,
     stop_after: int | None = None,
+    deliveries_per_commit: int = 1,
 ) -> int:
-    """Append pending deliveries to the events table, one commit each, in arrival order.
+    """Append pending deliveries to the events table in arrival order.
 
     ``deliveries`` has ``delivery_id``, ``src_file`` and ``arrived_at``;
-    ``resolve_path(src_file)`` gives where that file landed.  Each delivery is
-    written by its own job into one file, so readers (and file streams) see
-    whole deliveries in arrival order.  ``stop_after`` limits how many are
-    appended in this call, to resume later.  Returns the number appended.
+    ``resolve_path(src_file)`` gives where that file landed.  With one
+    delivery per commit (the default) each delivery is written by its own job
+    into one file, so readers and file streams see whole deliveries in
+    arrival order.  For backfills, ``deliveries_per_commit`` groups
+    consecutive deliveries into one job (one file per delivery, committed
+    together).  ``stop_after`` limits how many are appended in this call, to
+    resume later.  Returns the number appended.
     """
     done = appended_deliveries(spark, table_path)
     pending = [
@@ -114,14 +144,18 @@ def ingest_deliveries(
         .orderBy("arrived_at", "delivery_id").collect()
         if r.delivery_id not in done
     ]
-    appended = 0
-    for r in pending:
-        if stop_after is not None and appended >= stop_after:
-            break
-        rows = delivery_rows(spark, r.delivery_id, r.src_file, resolve_path(r.src_file))
-        rows.coalesce(1).write.mode("append").parquet(table_path)
-        appended += 1
-    return appended
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    step = max(1, deliveries_per_commit)
+    for i in range(0, len(pending), step):
+        chunk = pending[i:i + step]
+        if len(chunk) == 1:
+            r = chunk[0]
+            rows = delivery_rows(spark, r.delivery_id, r.src_file, resolve_path(r.src_file)).coalesce(1)
+        else:
+            rows = chunk_rows(spark, chunk, resolve_path).repartition("delivery_id")
+        rows.write.mode("append").parquet(table_path)
+    return len(pending)
 
 
 def read_events_table(spark: SparkSession, table_path: str) -> DataFrame:

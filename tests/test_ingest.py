@@ -69,3 +69,19 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {i + 2: f"u_{i}" for i in range(3000)}
+
+
+def test_backfill_in_one_commit_equals_one_by_one(spark, tmp_path):
+    files = {"n1/a.csv": write(tmp_path / "a", FILE_A), "n2/b.csv": write(tmp_path / "b", FILE_B)}
+    t0 = dt.datetime(2024, 3, 4, 12)
+    deliveries = spark.createDataFrame(
+        [(3, "n1/a.csv", t0 + dt.timedelta(hours=5)), (1, "n1/a.csv", t0), (2, "n2/b.csv", t0)],
+        "delivery_id bigint, src_file string, arrived_at timestamp",
+    )
+    one, bulk = str(tmp_path / "one"), str(tmp_path / "bulk")
+    assert ingest_deliveries(spark, deliveries, files.get, one) == 3
+    assert ingest_deliveries(spark, deliveries, files.get, bulk, deliveries_per_commit=10) == 3
+    assert ingest_deliveries(spark, deliveries, files.get, bulk, deliveries_per_commit=10) == 0
+    a = Counter(tuple(r) for r in read_events_table(spark, one).collect())
+    b = Counter(tuple(r) for r in read_events_table(spark, bulk).collect())
+    assert a == b and sum(a.values()) == 11
