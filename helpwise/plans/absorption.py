@@ -44,7 +44,7 @@ def chain(clean: DataFrame, idle_seconds: int = DEFAULT.idle_seconds) -> tuple[D
 
 
 def absorb(states: DataFrame, moves: DataFrame, tolerance: float = 1e-9,
-           rounds_per_store: int = 4, max_rounds: int = 100000) -> DataFrame:
+           rounds_per_store: int = 8, max_rounds: int = 100000) -> DataFrame:
     """Iterate p <- P_ticket + M p from p = 0 until the largest relative change is below ``tolerance``.
 
     The update converges geometrically, so stopping at a relative change of
