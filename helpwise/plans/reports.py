@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from helpwise.functions.timeparse import gap_seconds, utc_day
 from helpwise.operators import cleaning, profiles, rollup, scoring
 from helpwise.operators.sequence import carry_marker, sessions, with_neighbours
+from helpwise.operators.skew import salted_join
 from helpwise.params import DEFAULT, READ, TICKET
 from helpwise.plans.deflection import load_clean_events, load_verdicts
 from helpwise.sources import tables
@@ -170,11 +171,12 @@ def deflection_by_signup_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Deflection outcomes by how long the visitor had been signed up at the read.
 
     Each verdict needs its own read time against the sign-up time, so the
-    join is per verdict; adaptive skew handling splits a hot visitor's side.
+    join is per verdict; a salted join splits any visitor holding a large
+    share of the verdicts over many tasks.
     """
     v = load_verdicts(spark, folder)
     prof = _profiles(spark, folder).select("uid", "signup_at")
-    j = v.join(prof, "uid", "left")
+    j = salted_join(v, prof, "uid")
     secs = gap_seconds(F.col("signup_at"), F.col("eventTime"))
     days = F.floor(secs / 86400)
     bucket = (

@@ -149,3 +149,17 @@ def test_hot_visitor_is_spread_over_tasks(spark):
     assert len(by_slice) > 20
     single = scoring.deflection_verdicts(df, ScoringParams(slice_seconds=10**9))
     assert verdict_set(v) == verdict_set(single)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from helpwise.operators.skew import salted_join
+
+    # One key owns most rows; made up for the test.
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(2000)] + [(f"k{i}", i) for i in range(300)] + [(None, 1), ("nobody", 2)],
+        "uid string, v int",
+    )
+    small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B"), ("other", "Z")], "uid string, p string")
+    got = Counter(tuple(r) for r in salted_join(big, small, "uid", share=0.01, fanout=8).select("uid", "v", "p").collect())
+    want = Counter(tuple(r) for r in big.join(small, "uid", "left").select("uid", "v", "p").collect())
+    assert got == want
