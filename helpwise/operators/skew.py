@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
                 share: float = 0.001, fanout: int = 32) -> DataFrame:
-    """Join ``big`` to ``small`` (at most one row per key), splitting hot keys.
+    """Join ``big`` to ``small`` (a few rows per key), splitting hot keys.
 
     A key is hot when it holds more than ``share`` of ``big``'s rows.  At
     most ``1 / share`` keys can be hot, so the list of hot keys has a size

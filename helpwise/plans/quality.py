@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators import cleaning
+from helpwise.operators.skew import salted_join
 from helpwise.params import READ
 from helpwise.sources import tables
 
@@ -115,7 +116,7 @@ def late_arrival_report(spark: SparkSession, folder: str, delay_seconds: int = 3
         "watermark", F.col("_max_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
     )
     late = (
-        clean_rows.join(d.select("delivery_id", "src_file", "watermark"), "src_file")
+        salted_join(clean_rows, d.select("delivery_id", "src_file", "watermark"), "src_file", how="inner")
         .where(F.col("eventTime") <= F.col("watermark"))
         .groupBy("delivery_id")
         .agg(F.count(F.lit(1)).alias("late_rows"))

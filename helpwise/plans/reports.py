@@ -224,7 +224,7 @@ def retired_faq_traffic(spark: SparkSession, folder: str) -> DataFrame:
     )
     reads = cleaning.clean_lines(tables.faq_events(spark, folder)).where(F.col("type") == READ)
     reads_after = (
-        reads.join(retired, "eid")
+        salted_join(reads.select("eid", "eventTime"), retired, "eid", how="inner")
         .where(F.col("eventTime") >= F.col("retired_at"))
         .groupBy("eid")
         .agg(F.count(F.lit(1)).alias("reads_after"))
@@ -254,7 +254,7 @@ def ticket_volume_by_queue(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(1).alias("_after_failed"),
     )
     queues = tables.issue_types(spark, folder).select("eid", "queue")
-    t = tickets.join(failed, ["uid", "eventTime", "eid"], "left").join(queues, "eid", "left")
+    t = salted_join(tickets.join(failed, ["uid", "eventTime", "eid"], "left"), queues, "eid")
     return t.groupBy(F.window("eventTime", "1 hour").alias("hour"), "queue").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.countDistinct("uid").alias("users"),
