@@ -19,6 +19,7 @@ from helpwise.operators.sequence import carry_marker, sessions, with_neighbours
 from helpwise.operators.skew import salted_join
 from helpwise.params import DEFAULT, READ, TICKET
 from helpwise.plans.deflection import load_clean_events, load_verdicts
+from helpwise.session import work_root
 from helpwise.sources import tables
 
 
@@ -406,19 +407,24 @@ def ticket_read_paths(spark: SparkSession, folder: str) -> DataFrame:
     marker = F.when(opens, F.struct("eventTime", "type", "eid"))
     tagged = carry_marker(
         d.withColumn("_qualifies", qualifies), marker, "run", slice_seconds=DEFAULT.slice_seconds
-    )
-    run_sizes = tagged.drop("_slice").where(F.col("type") == READ).groupBy("uid", "run").agg(
+    ).select("uid", "eventTime", "eid", "type", "run", "_qualifies", F.col("prev.eid").alias("_prev_eid"))
+    # Run sizes and qualifying tickets both read the tagged rows; store them
+    # once in the shared checkpoint folder rather than re-running the two
+    # sliced passes for each branch.
+    work_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    run_sizes = tagged.where(F.col("type") == READ).groupBy("uid", "run").agg(
         F.count(F.lit(1)).alias("reads_in_run")
     )
     tickets = tagged.where(F.col("_qualifies"))
-    return tickets.drop("_slice").join(run_sizes, ["uid", "run"]).select(
+    return tickets.join(run_sizes, ["uid", "run"]).select(
         "uid",
         F.col("eid").alias("ticket_eid"),
         F.col("eventTime").alias("ticket_time"),
         "reads_in_run",
         F.col("run.eid").alias("first_read_eid"),
         F.col("run.eventTime").alias("run_start"),
-        F.col("prev.eid").alias("last_read_eid"),
+        F.col("_prev_eid").alias("last_read_eid"),
     )
 
 
