@@ -9,6 +9,7 @@ from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators import cleaning
 from helpwise.operators.skew import salted_join
 from helpwise.params import READ
+from helpwise.session import work_root
 from helpwise.sources import tables
 
 DELIVERY_ORDER = ("arrived_at", "delivery_id")
@@ -105,9 +106,12 @@ def late_arrival_report(spark: SparkSession, folder: str, delay_seconds: int = 3
     clean_rows = cleaning.distinct_lines(raw.where(F.col("type").isin(*cleaning.SCORED_TYPES))).where(
         F.col("uid").isNotNull()
     ).select("src_file", strict_event_time("ts").alias("eventTime")).where(F.col("eventTime").isNotNull())
+    # One row per file, used three times below (watermarks, hot-file test,
+    # totals): store it once in the shared checkpoint folder.
+    work_root(spark)
     per_file = clean_rows.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.max("eventTime").alias("_file_max")
-    )
+    ).checkpoint(eager=True)
     files = tables.event_files(spark, folder).select("delivery_id", "src_file", "arrived_at")
     d = files.join(per_file, "src_file", "left")
     slice_col = F.floor(F.unix_seconds("arrived_at") / slice_seconds)
@@ -116,7 +120,8 @@ def late_arrival_report(spark: SparkSession, folder: str, delay_seconds: int = 3
         "watermark", F.col("_max_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
     )
     late = (
-        salted_join(clean_rows, d.select("delivery_id", "src_file", "watermark"), "src_file", how="inner")
+        salted_join(clean_rows, d.select("delivery_id", "src_file", "watermark"), "src_file", how="inner",
+                    counts=per_file.select("src_file", F.col("clean_rows").alias("_rows")))
         .where(F.col("eventTime") <= F.col("watermark"))
         .groupBy("delivery_id")
         .agg(F.count(F.lit(1)).alias("late_rows"))
