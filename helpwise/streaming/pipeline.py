@@ -139,7 +139,7 @@ def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
         for p in (json_of(x) for x in progress)
     )
     spark.createDataFrame(
-        [(dt.datetime.utcnow(), len(progress), int(dropped))],
+        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(progress), int(dropped))],
         "run_at timestamp, batches int, dropped_late bigint",
     ).write.mode("append").parquet(paths.late_counts)
     return int(dropped)
