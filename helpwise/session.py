@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -22,15 +23,14 @@ def work_root(spark: SparkSession) -> str:
     setting must be present, because a machine-local folder would not survive
     the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="helpwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -40,20 +40,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/helpwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can create local folders."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
+def ensure_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
-def ensure_dir(path: str) -> str:
-    """Create a folder when the path is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    Used where several branches read the same rows or where lineage must end;
+    a lost executor does not lose them.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 _SHIPPED: set[str] = set()
@@ -65,22 +66,19 @@ def ship_package(spark: SparkSession) -> None:
     Python functions that Spark runs on executors (pandas UDFs, the state
     function of a stateful stream) import ``helpwise`` there.  Deployments
     usually pass the package with ``--py-files``; this does the same from a
-    running session by zipping the installed package into the work folder.
+    running session: the zip is built in a temporary folder of the driver and
+    Spark sends it to every executor.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_run_dir(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "helpwise.zip")
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="helpwise-"), "helpwise.zip")
     with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
+        for base, _, files in os.walk(package):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

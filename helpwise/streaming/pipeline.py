@@ -114,7 +114,7 @@ def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
     """Score newly appended deliveries into the verdict table; returns rows dropped as late."""
     pin_utc(spark)
     ship_package(spark)
-    ensure_dir(paths.control)
+    ensure_dir(spark, paths.control)
     events = (
         spark.readStream.schema(EVENTS_SCHEMA)
         .option("maxFilesPerTrigger", deliveries_per_batch)
@@ -157,7 +157,7 @@ def close_input(spark: SparkSession, paths: ChainPaths) -> None:
     After the next scoring run no verdict is pending; later real rows would
     all be late, so this is the last step of a finite run.
     """
-    ensure_dir(paths.control)
+    ensure_dir(spark, paths.control)
     spark.createDataFrame([(None, END_OF_INPUT, None, TICKET)], CONTROL_SCHEMA).write.mode(
         "append"
     ).parquet(paths.control)
