@@ -19,8 +19,10 @@ _RANDOM = np.random.default_rng(20_11)
 _WEIGHT = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHT[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)] = _WEIGHT[np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)]
 _WEIGHT[np.frombuffer(SPACES, np.uint8)] = 0
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[np.frombuffer(SPACES, np.uint8)] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[np.frombuffer(SPACES, np.uint8)] = True
+# White space, ASCII punctuation and control characters; digits and letters form words.
+NOT_WORD = np.array([chr(b) < "\x80" and not chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
@@ -67,11 +69,11 @@ def pieces(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 21) ->
         start = stop
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions at which words start, and for each text the index of its first word (and the total)."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    space = _IS_SPACE[data]
+    space = breaks[data]
     fresh = np.empty(len(data), bool)
     fresh[0] = True
     fresh[1:] = space[:-1]
@@ -80,20 +82,23 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, bounds)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of all texts, and for each text the index of its first word (and the total)."""
-    data, bounds = text_bytes(texts)
-    starts, first = word_spans(data, bounds)
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of all texts, and for each text the index of its first word (and the total).
+
+    ``breaks`` tells for each byte whether it separates words.
+    """
+    starts, first = word_spans(data, bounds, breaks)
     if not len(starts):
         return np.zeros(0, np.uint64), first
     up, down = powers(len(data))
-    sums = np.add.reduceat(_WEIGHT[data] * up, starts)
+    weight = np.where(breaks, np.uint64(0), _WEIGHT)
+    sums = np.add.reduceat(weight[data] * up, starts)
     return mixed(sums * down[starts]), first
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of that many words; a shorter text is one run."""
-    hashes, first = word_hashes(texts)
+    hashes, first = word_hashes(*text_bytes(texts))
     factors = mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
     runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
