@@ -13,18 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpwise.llm.joins import few
 from helpwise.llm.line_dedup import without_repeats
 from helpwise.llm.mixing import mixed_documents
 from helpwise.llm.ngram_join import ngram_components
 from helpwise.llm.packing import pack
 from helpwise.llm.quality import quality_scores
-from helpwise.session import new_run_dir
+from helpwise.session import new_run_dir, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     scores = quality_scores(docs, spark.read.parquet(os.path.join(folder, "labels.parquet")))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rejected = stored(scores.where("predicted = 0").select("doc_id"))
+    return docs.join(few(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +38,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    groups = ngram_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    copies = stored(ngram_components(docs).where("doc_id != component_id").select("doc_id"))
+    return docs.join(few(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpwise.llm.joins import few
 from helpwise.llm.wordhash import as_lists, mixed, pieces, powers, text_bytes, word_hashes
 from helpwise.session import ship_package, stored
 
@@ -131,7 +132,7 @@ def without_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
     that are null or shorter stay as they are.
     """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    rows = rows.join(repeated_lines(docs, words), "doc_id", "left").select("row", "text", "starts", "stops")
+    rows = rows.join(few(stored(repeated_lines(docs, words))), "doc_id", "left").select("row", "text", "starts", "stops")
     kinds = f"row {docs.select(F.struct(*docs.columns).alias('row')).schema['row'].dataType.simpleString()}"
     return rows.mapInArrow(_without, f"{kinds}, text string, removed long")
 

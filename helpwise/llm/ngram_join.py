@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.llm.components import connected_components
+from helpwise.llm.joins import few
 from helpwise.llm.wordhash import as_lists, pieces, shingle_sets
 from helpwise.session import ship_package, stored
 
@@ -200,8 +201,8 @@ def _walk(percent: int):
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         ids, lists = block["doc_id"].to_numpy(), block["rare_first"].combine_chunks()
-        bounds = lists.offsets.to_numpy()
-        grams, times = (lists.values.field(c).to_numpy() for c in ("gram", "times"))
+        bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        grams, times = lists.flatten().to_numpy(), block["times"].combine_chunks().flatten().to_numpy()
         # number the n-grams by the global order: rare ones first, then by hash
         found, at, back = np.unique(grams, return_index=True, return_inverse=True)
         place = np.empty(len(found), np.int64)
@@ -225,14 +226,15 @@ WALKED = "doc_id long, lead long, links long"
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, component) of different sets (doc_id, n_shingles, grams) that link to others."""
     grams = sets.select("doc_id", "n_shingles", F.explode("grams").alias("gram"))
-    times = grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    times = grams.groupBy("gram").agg(F.count("*").cast("int").alias("times")).where("times > 1")
     near = stored(
         grams.join(times, "gram").groupBy("doc_id", "n_shingles")
-        .agg(F.array_sort(F.collect_list(F.struct("times", "gram"))).alias("rare_first"))
-        .withColumn("first", F.expr(f"size(rare_first) - (n_shingles * {percent} + 99) div 100 + 1").cast("int"))
+        .agg(F.array_sort(F.collect_list(F.struct("times", "gram"))).alias("shared"))
+        .withColumn("first", F.expr(f"size(shared) - (n_shingles * {percent} + 99) div 100 + 1").cast("int"))
         .where("first > 0")
+        .select("doc_id", "n_shingles", "first", F.col("shared.gram").alias("rare_first"), F.col("shared.times").alias("times"))
     )
-    first = near.select("doc_id", F.explode(F.slice("rare_first", 1, F.col("first"))).alias("x")).select("doc_id", "x.gram")
+    first = near.select("doc_id", F.explode(F.slice("rare_first", 1, F.col("first"))).alias("gram"))
     lead = first.groupBy("gram").agg(F.min("doc_id").alias("lead"))
     family = connected_components(first.join(lead, "gram").select("doc_id", "lead"))
     family = family.unionByName(family.select(F.col("component").alias("id"), "component").distinct())
@@ -275,10 +277,10 @@ def _between_blocks(placed: DataFrame, walked: DataFrame, percent: int) -> DataF
     links = walked.select("doc_id", "lead").unionByName(tied.where("near").select(F.col("top").alias("doc_id"), F.col("hub").alias("lead")))
     strays = walked.join(tied.where("not near"), ["family", "block", "lead"], "left_semi").select("doc_id", "family")
     chunks = strays.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
-    spread = placed.select("doc_id", "n_shingles", "rare_first", "family", "block", "blocks").join(chunks, "family")
+    spread = placed.select("doc_id", "n_shingles", "rare_first", "times", "family", "block", "blocks").join(chunks, "family")
     chunk = F.expr("pmod(xxhash64(doc_id, 1), chunks)")
     apart = spread.join(strays.select("doc_id"), "doc_id", "left_semi")
-    columns = ["doc_id", "n_shingles", "rare_first", "family", "block", "chunk", "stray"]
+    columns = ["doc_id", "n_shingles", "rare_first", "times", "family", "block", "chunk", "stray"]
     # a stray meets every block of its family; a block's other sets meet every chunk of strays
     meet = (
         apart.withColumn("chunk", chunk).withColumn("stray", F.lit(True))
@@ -309,7 +311,7 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", "text")
     sizes = stored(set_sizes(docs, words, percent))
     sets = stored(
-        docs.join(sizes.where("may_link").select("doc_id"), "doc_id", "left_semi")
+        docs.join(few(sizes.where("may_link").select("doc_id")), "doc_id", "left_semi")
         .mapInArrow(_whole_sets(words), "doc_id long, grams array<long>")
         .select("doc_id", F.size("grams").cast("long").alias("n_shingles"), "grams",
                 F.xxhash64("grams").alias("a"), F.xxhash64(F.lit(1), "grams").alias("b"))
