@@ -124,17 +124,18 @@ def carry_marker(
     if forward:
         frame = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         within = F.max("_mk").over(frame)
-        per_slice, carry_frame = F.max("_mk"), (Window.unboundedPreceding, -1)
+        per_slice, slices = F.max("_mk"), F.asc(SLICE)
         pick = F.max("_edge")
     else:
-        frame = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+        # the same running frame over the reversed order; a frame that shrinks would be summed anew for each row
+        frame = Window.partitionBy(key, SLICE).orderBy(*(F.desc(c) for c in order)).rowsBetween(Window.unboundedPreceding, 0)
         within = F.min("_mk").over(frame)
-        per_slice, carry_frame = F.min("_mk"), (1, Window.unboundedFollowing)
+        per_slice, slices = F.min("_mk"), F.desc(SLICE)
         pick = F.min("_edge")
     d = d.withColumn("_within", within)
     edges = d.groupBy(key, SLICE).agg(per_slice.alias("_edge"))
     carried = edges.withColumn(
-        "_carried", pick.over(Window.partitionBy(key).orderBy(SLICE).rowsBetween(*carry_frame))
+        "_carried", pick.over(Window.partitionBy(key).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1))
     ).select(key, SLICE, "_carried")
     out = (
         d.join(carried, [key, SLICE], "left")

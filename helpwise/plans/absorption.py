@@ -15,7 +15,7 @@ optimizer's size estimates) and a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.operators import scoring
@@ -24,12 +24,17 @@ from helpwise.plans.deflection import load_clean_events
 from helpwise.session import new_run_dir
 
 
+def _state(eid: Column) -> Column:
+    """An FAQ id as a join key that is never null: a missing id is a state like any other."""
+    return F.coalesce(F.concat(F.lit("="), eid), F.lit(""))
+
+
 def chain(clean: DataFrame, idle_seconds: int = DEFAULT.idle_seconds) -> tuple[DataFrame, DataFrame]:
     """Per-FAQ read counts with ticket shares, and move shares between FAQs."""
     p = scoring.next_event(clean, distinct=True).where(F.col("type") == READ)
     near = F.col("next").isNotNull() & (scoring.next_gap() <= idle_seconds)
-    moves_to = F.when(near & (F.col("next.type") == READ), F.col("next.eid"))
-    per = p.select("eid", (near & (F.col("next.type") == TICKET)).alias("_t"), moves_to.alias("_to"))
+    moves_to = F.when(near & (F.col("next.type") == READ), _state(F.col("next.eid")))
+    per = p.select(_state(F.col("eid")).alias("eid"), (near & (F.col("next.type") == TICKET)).alias("_t"), moves_to.alias("_to"))
     states = per.groupBy("eid").agg(
         F.count(F.lit(1)).alias("reads"), F.count(F.when(F.col("_t"), 1)).alias("_tickets")
     ).withColumn("p_ticket", F.col("_tickets") / F.col("reads"))
@@ -97,4 +102,4 @@ def absorb(states: DataFrame, moves: DataFrame, tolerance: float = 1e-9,
 def faq_ticket_absorption(spark: SparkSession, folder: str) -> DataFrame:
     """Per FAQ, the probability that a reader starting there ends up filing a ticket."""
     states, moves = chain(load_clean_events(spark, folder))
-    return absorb(states, moves)
+    return absorb(states, moves).withColumn("eid", F.when(F.col("eid") != "", F.expr("substring(eid, 2)")))

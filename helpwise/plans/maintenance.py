@@ -50,14 +50,10 @@ def verdicts_for_day(clean: DataFrame, day: dt.date) -> DataFrame:
 def restate_day(verdict_table: str, clean: DataFrame, day: dt.date) -> DataFrame:
     """Replace one day of a day-partitioned verdict table; other days stay as they are.
 
-    The write overwrites only the partitions present in the new rows
-    (dynamic partition overwrite), so rerunning it changes nothing.  A day
-    with no verdicts is left as stored.
+    The day's partition is overwritten as a whole, also when the day has no
+    verdicts any more, so rerunning it changes nothing.
     """
-    rows = verdicts_for_day(clean, day).withColumn("day", F.to_date("eventTime"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-        verdict_table
-    )
+    verdicts_for_day(clean, day).write.mode("overwrite").parquet(f"{verdict_table}/day={day}")
     spark = clean.sparkSession
     return spark.read.parquet(verdict_table).where(F.col("day") == F.lit(day)).drop("day")
 

@@ -251,11 +251,14 @@ def ticket_volume_by_queue(spark: SparkSession, folder: str) -> DataFrame:
     clean = load_clean_events(spark, folder)
     tickets = cleaning.unique_events(clean.where(F.col("type") == TICKET))
     failed = scoring.deflection_verdicts(clean).where(F.col("FDefCount") == 1).select(
-        "uid", F.col("currentEventTime").alias("eventTime"), F.col("currentEid").alias("eid"),
-        F.lit(1).alias("_after_failed"),
+        F.col("uid").alias("_uid"), "currentEventTime", "currentEid", F.lit(1).alias("_after_failed"),
+    )
+    same = (
+        (F.col("uid") == F.col("_uid")) & (F.col("eventTime") == F.col("currentEventTime"))
+        & F.col("eid").eqNullSafe(F.col("currentEid"))
     )
     queues = tables.issue_types(spark, folder).select("eid", "queue")
-    t = salted_join(tickets.join(failed, ["uid", "eventTime", "eid"], "left"), queues, "eid")
+    t = salted_join(tickets.join(failed, same, "left"), queues, "eid")
     return t.groupBy(F.window("eventTime", "1 hour").alias("hour"), "queue").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.countDistinct("uid").alias("users"),
