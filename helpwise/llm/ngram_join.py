@@ -59,7 +59,7 @@ def _ask(words: int, percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in pieces(whole, most=1 << 23)):
             ids, low, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
             for piece in pieces(batch):
                 ids.append(piece.column("doc_id").to_numpy())

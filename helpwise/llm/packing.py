@@ -35,7 +35,7 @@ class WordIds(dict):
     lower-case words.
     """
 
-    MOST = 800_000
+    MOST = 400_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -69,6 +69,11 @@ class WordIds(dict):
             self[chunk] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free the memory that remembered words take."""
+        self.clear()
+        self.parts = {"": b""}
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
@@ -103,6 +108,7 @@ def _cut(path: str, most: int, end_id: int):
                     rows, size = [], 0
             if rows:
                 yield _table(rows)
+        word_ids(path).forget()  # the worker may live on for tasks of another kind
 
     return run
 
