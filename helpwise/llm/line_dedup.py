@@ -103,7 +103,7 @@ def repeated_lines(docs: DataFrame, words: int = 50) -> DataFrame:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in pieces(whole, most=1 << 22)):
         texts, removed = [], []
         for text, starts, stops in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "stops")), strict=True):
             gone = 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from helpwise.llm.wordhash import pieces
 from helpwise.session import ship_package
 
 #: Letters up to ÿ with marks after them: the tokenizer splits these in two at most.
@@ -94,7 +95,7 @@ def _cut(path: str, most: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(path).encode
-        for batch in batches:
+        for batch in (part for whole in batches for part in pieces(whole, most=1 << 22)):
             rows, size = [], 0
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
                 ids = encode(text or "") + end
