@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from helpwise.llm.wordhash import as_lists
 from helpwise.session import ship_package, stored
 
-BLOCK = 4000  # vectors of one bucket that a task compares at once
+BLOCK = 4000  # stored vectors, and queries, of one bucket that a task compares at once
 
 
 def rotated(x: np.ndarray, table: int) -> np.ndarray:
@@ -117,11 +117,17 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, prob
         _hashed(tables, probes, longest, longest - shortest < 1e-4 * longest),
         "table int, bucket int, query boolean, vec_id long, vector array<double>",
     ))
-    blocks = hashed.where("not query").groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    spread = hashed.join(blocks, ["table", "bucket"]).withColumn("block", F.explode(F.expr(
-        "if(query, sequence(0L, blocks - 1), array(pmod(xxhash64(vec_id), blocks)))"
-    )))
-    found = spread.groupBy("table", "bucket", "block").applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
+    # every block of a bucket's vectors meets every chunk of its queries; there are at most 2 * width buckets a table
+    times = [F.count_if(F.expr(kind)) for kind in ("not query", "query")]
+    grid = hashed.groupBy("table", "bucket").agg(*(F.ceil(n / BLOCK).alias(c) for n, c in zip(times, ("blocks", "chunks"), strict=True)))
+    spread = (
+        hashed.join(F.broadcast(grid.where("blocks > 0 and chunks > 0")), ["table", "bucket"])
+        .withColumn("block", F.explode(F.expr("if(query, sequence(0L, blocks - 1), array(pmod(xxhash64(vec_id), blocks)))")))
+        .withColumn("chunk", F.explode(F.expr("if(query, array(pmod(xxhash64(vec_id), chunks)), sequence(0L, chunks - 1))")))
+    )
+    found = spread.groupBy("table", "bucket", "block", "chunk").applyInArrow(
+        _nearest(k), "query_id long, vec_id long, score double"
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

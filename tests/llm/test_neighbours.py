@@ -4,7 +4,7 @@ import pytest
 from helpwise.llm import neighbours
 
 
-@pytest.mark.parametrize("block", [50, 4000])
+@pytest.mark.parametrize("block", [5, 4000])
 def test_recall_order_and_odd_rows(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK", block)
     rng = np.random.default_rng(8)
