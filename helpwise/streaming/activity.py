@@ -13,45 +13,57 @@ from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators.cleaning import is_blank
 from helpwise.params import READ, TICKET
 from helpwise.sources.ingest import EVENTS_SCHEMA
-from helpwise.streaming.pipeline import ChainPaths, json_of, session_settings
+from helpwise.streaming.pipeline import CONTROL_SCHEMA, SCORING_SETTINGS, ChainPaths, json_of, session_settings
 from helpwise.streaming.scoring import clean_stream
 
-PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "1000000"}
+# State that grows with the input lives on disk.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+# Sessions are merged before the shuffle, so that a shared id sends few rows to its task.
+MERGE_FIRST = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def _events(spark: SparkSession, paths: ChainPaths, per_batch: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(EVENTS_SCHEMA)
-    if per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(paths.events)
-
-
-def _run_append(df: DataFrame, checkpoint: str, out: str) -> int:
-    """Run an append query once; return the rows its stateful operators dropped as late."""
-    spark = df.sparkSession
-    with session_settings(spark, PROGRESS):
+def _run_append(df: DataFrame, paths: ChainPaths, name: str, settings: dict[str, str] | None = None) -> int:
+    """Run an append query into the table ``name`` once; return the rows its stateful operators dropped as late."""
+    with session_settings(df.sparkSession, settings or {}):
         q = (
-            df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+            df.writeStream.format(paths.table_format).outputMode("append")
+            .option("checkpointLocation", paths.checkpoint(name)).trigger(availableNow=True).start(f"{paths.root}/{name}")
         )
         q.awaitTermination()
         progress = [json_of(p) for p in q.recentProgress]
     return int(sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", [])))
 
 
+def _on_time(rows: DataFrame, keys: list[str], paths: ChainPaths, name: str, delay: str) -> tuple[DataFrame, int]:
+    """Rows that came after the watermark of all earlier deliveries, each key once, and the number of late ones.
+
+    A query with one stateful operator drops rows by the watermark of the
+    batch they arrive in; in one with several, rows are dropped a batch later.
+    So this first query decides what is late and writes the rest to a table,
+    from which the returned stream reads.  The mark of the end of input passes
+    through and moves the watermark there too.
+    """
+    spark = rows.sparkSession
+    control = paths.read_stream(spark, paths.control, CONTROL_SCHEMA)
+    marks = control.select(*(c for c in control.columns if c in rows.columns))
+    kept = rows.unionByName(marks, allowMissingColumns=True).withWatermark("eventTime", delay).dropDuplicates(keys)
+    late = _run_append(kept, paths, name, SCORING_SETTINGS)
+    return paths.read_stream(spark, f"{paths.root}/{name}", rows.schema).withWatermark("eventTime", delay), late
+
+
 def dedup_step(spark: SparkSession, paths: ChainPaths) -> None:
     """Append each file line not written before; a re-delivered file adds nothing.
 
     The set of written (src_file, line_no) keys lives in the checkpoint's
-    state store (RocksDB for large state), so restarts neither lose nor
+state store (on disk, in RocksDB), so restarts neither lose nor
     repeat a line.  The result does not depend on batch boundaries, so a run
     takes all deliveries that have arrived in one batch.
     """
-    lines = _events(spark, paths, per_batch=None).where(~is_blank()).dropDuplicates(["src_file", "line_no"])
-    _run_append(
-        lines.select("src_file", "line_no", "ts", "uid", "eid", "type"),
-        paths.checkpoint("dedup"), f"{paths.root}/events_dedup",
-    )
+    lines = paths.read_stream(spark, paths.events, EVENTS_SCHEMA).where(~is_blank()).dropDuplicates(["src_file", "line_no"])
+    _run_append(lines.select("src_file", "line_no", "ts", "uid", "eid", "type"), paths, "events_dedup", ON_DISK)
 
 
 def sessions_step(spark: SparkSession, paths: ChainPaths, delay: str = "30 minutes",
@@ -61,13 +73,14 @@ def sessions_step(spark: SparkSession, paths: ChainPaths, delay: str = "30 minut
     Lines are those of every type with a visitor, a type and a valid time;
     copies of a line are dropped first (the event time is part of the key so
     that state can be evicted by the watermark).  Sessions use Spark's native
-    session windows with the gap as the timeout.  Returns late rows dropped.
+    session windows with the gap as the timeout.  Returns late lines dropped.
     """
-    ev = _events(spark, paths).where(F.col("uid").isNotNull() & F.col("type").isNotNull()).select(
+    events = paths.read_stream(spark, paths.events, EVENTS_SCHEMA, maxFilesPerTrigger=1)
+    ev = events.where(F.col("uid").isNotNull() & F.col("type").isNotNull()).select(
         "src_file", "line_no", "uid", "type", strict_event_time("ts").alias("eventTime")
     ).where(F.col("eventTime").isNotNull())
-    deduped = ev.withWatermark("eventTime", delay).dropDuplicates(["src_file", "line_no", "eventTime"])
-    s = deduped.groupBy("uid", F.session_window("eventTime", f"{gap_seconds} seconds").alias("session")).agg(
+    lines, late = _on_time(ev, ["src_file", "line_no", "eventTime"], paths, "session_lines", delay)
+    s = lines.groupBy("uid", F.session_window("eventTime", f"{gap_seconds} seconds").alias("session")).agg(
         F.min("eventTime").alias("session_start"),
         F.max("eventTime").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
@@ -75,7 +88,8 @@ def sessions_step(spark: SparkSession, paths: ChainPaths, delay: str = "30 minut
         F.count(F.when(F.col("type") == TICKET, 1)).alias("tickets"),
         F.count(F.when(F.col("type") == "s", 1)).alias("searches"),
     ).select("uid", "session_start", "session_end", "events", "reads", "tickets", "searches")
-    return _run_append(s, paths.checkpoint("sessions"), f"{paths.root}/sessions")
+    _run_append(s, paths, "sessions", MERGE_FIRST)
+    return late
 
 
 def ticket_volume_step(spark: SparkSession, paths: ChainPaths, issue_types: DataFrame,
@@ -85,10 +99,12 @@ def ticket_volume_step(spark: SparkSession, paths: ChainPaths, issue_types: Data
     Distinct visitors cannot be counted directly in a streaming aggregate, so
     tickets are first counted per (hour, queue, visitor), then those rows are
     counted per (hour, queue): two chained event-time aggregations, both
-    closed by the watermark.  Identical ticket rows count once.
+    closed by the watermark.  Identical ticket rows count once.  Returns late
+    tickets dropped.
     """
-    tickets = clean_stream(_events(spark, paths)).where(F.col("type") == TICKET)
-    tickets = tickets.withWatermark("eventTime", delay).dropDuplicates(["uid", "eventTime", "eid"])
+    events = paths.read_stream(spark, paths.events, EVENTS_SCHEMA, maxFilesPerTrigger=1)
+    tickets = clean_stream(events).where(F.col("type") == TICKET).select("uid", "eventTime", "eid")
+    tickets, late = _on_time(tickets, ["uid", "eventTime", "eid"], paths, "tickets", delay)
     queues = issue_types.select("eid", "queue")
     t = tickets.join(queues, "eid", "left")
     per_user = t.groupBy(F.window("eventTime", "1 hour").alias("hour"), "queue", "uid").agg(
@@ -97,8 +113,9 @@ def ticket_volume_step(spark: SparkSession, paths: ChainPaths, issue_types: Data
     per_hour = per_user.groupBy(F.window(F.window_time("hour"), "1 hour").alias("hour"), "queue").agg(
         F.sum("n").cast("bigint").alias("tickets"), F.count(F.lit(1)).alias("users")
     )
-    return _run_append(per_hour, paths.checkpoint("ticket_volume"), f"{paths.root}/ticket_volume")
+    _run_append(per_hour, paths, "ticket_volume")
+    return late
 
 
 def read_output(spark: SparkSession, paths: ChainPaths, name: str) -> DataFrame:
-    return spark.read.parquet(f"{paths.root}/{name}")
+    return spark.read.format(paths.table_format).load(f"{paths.root}/{name}")

@@ -18,7 +18,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -36,6 +36,8 @@ CONTROL_SCHEMA = StructType([
     StructField("type", StringType()),
 ])
 
+LATE_COUNTS_SCHEMA = "run_at timestamp, batches int, dropped_late bigint"
+
 # Event time of the end-of-input marker: beyond any real event, so the
 # watermark passes every pending read (and within pandas' time range).
 END_OF_INPUT = dt.datetime(2200, 1, 1)
@@ -43,9 +45,19 @@ END_OF_INPUT = dt.datetime(2200, 1, 1)
 
 @dataclass(frozen=True)
 class ChainPaths:
-    """Folders of one chain: tables and one checkpoint per step."""
+    """Folders of one chain, tables and one checkpoint per step, and the format of all its tables."""
 
     root: str
+    table_format: str = "parquet"
+
+    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+        return spark.read.format(self.table_format).schema(schema).load(ensure_dir(spark, path))
+
+    def read_stream(self, spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+        return spark.readStream.format(self.table_format).schema(schema).options(**options).load(ensure_dir(spark, path))
+
+    def append(self, rows: DataFrame, path: str) -> None:
+        rows.write.format(self.table_format).mode("append").save(path)
 
     @property
     def events(self) -> str:
@@ -114,20 +126,15 @@ def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
     """Score newly appended deliveries into the verdict table; returns rows dropped as late."""
     pin_utc(spark)
     ship_package(spark)
-    ensure_dir(spark, paths.control)
-    events = (
-        spark.readStream.schema(EVENTS_SCHEMA)
-        .option("maxFilesPerTrigger", deliveries_per_batch)
-        .parquet(paths.events)
-    )
-    control = spark.readStream.schema(CONTROL_SCHEMA).parquet(paths.control)
+    events = paths.read_stream(spark, paths.events, EVENTS_SCHEMA, maxFilesPerTrigger=deliveries_per_batch)
+    control = paths.read_stream(spark, paths.control, CONTROL_SCHEMA)
     clean = clean_stream(events).select("uid", "eventTime", "eid", "type").unionByName(control)
     verdicts = clean.withWatermark("eventTime", delay).groupBy("uid").applyInPandasWithState(
         make_scorer(params), VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     with session_settings(spark, SCORING_SETTINGS):
         q = (
-            verdicts.writeStream.format("parquet")
+            verdicts.writeStream.format(paths.table_format)
             .option("checkpointLocation", paths.checkpoint("score"))
             .outputMode("append")
             .trigger(availableNow=True)
@@ -138,10 +145,8 @@ def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
         sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
         for p in (json_of(x) for x in progress)
     )
-    spark.createDataFrame(
-        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(progress), int(dropped))],
-        "run_at timestamp, batches int, dropped_late bigint",
-    ).write.mode("append").parquet(paths.late_counts)
+    run = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(progress), int(dropped))]
+    paths.append(spark.createDataFrame(run, LATE_COUNTS_SCHEMA), paths.late_counts)
     return int(dropped)
 
 
@@ -152,27 +157,24 @@ def json_of(progress) -> dict:
 
 
 def close_input(spark: SparkSession, paths: ChainPaths) -> None:
-    """Mark the end of input: a control row far in the future closes every open read.
+    """Mark the end of input: a control row far in the future closes every open read, session and hour.
 
-    After the next scoring run no verdict is pending; later real rows would
-    all be late, so this is the last step of a finite run.
+    After the next run of a step nothing of it is pending; later real rows
+    would all be late, so this is the last step of a finite run.
     """
-    ensure_dir(spark, paths.control)
-    spark.createDataFrame([(None, END_OF_INPUT, None, TICKET)], CONTROL_SCHEMA).write.mode(
-        "append"
-    ).parquet(paths.control)
+    paths.append(spark.createDataFrame([(None, END_OF_INPUT, None, TICKET)], CONTROL_SCHEMA), paths.control)
 
 
 def dropped_late(spark: SparkSession, paths: ChainPaths) -> int:
     """Rows dropped as late over all scoring runs so far."""
-    return spark.read.parquet(paths.late_counts).agg(F.sum("dropped_late")).first()[0] or 0
+    return paths.read(spark, paths.late_counts, LATE_COUNTS_SCHEMA).agg(F.sum("dropped_late")).first()[0] or 0
 
 
 def feed_step(spark: SparkSession, paths: ChainPaths) -> None:
     """Deliver the verdicts appended since the previous run to the feed table."""
-    v = spark.readStream.schema(VERDICT_SCHEMA).parquet(paths.verdicts)
+    v = paths.read_stream(spark, paths.verdicts, VERDICT_SCHEMA)
     q = (
-        v.writeStream.format("parquet")
+        v.writeStream.format(paths.table_format)
         .option("checkpointLocation", paths.checkpoint("feed"))
         .outputMode("append")
         .trigger(availableNow=True)
@@ -181,19 +183,29 @@ def feed_step(spark: SparkSession, paths: ChainPaths) -> None:
     q.awaitTermination()
 
 
+ROLLUP_SCHEMA = (
+    "window struct<start: timestamp, end: timestamp>, eid string, "
+    "successful_deflections bigint, failed_deflections bigint"
+)
+
+
 def rollup_step(spark: SparkSession, paths: ChainPaths, width: str = "5 minutes") -> None:
-    """Add new verdicts to running totals; log changed keys per batch; refresh the rollup table.
+    """Add new verdicts to running totals; log changed keys per batch; refresh the days they fall on.
 
     The aggregation runs in update mode with its totals in the checkpoint.
     Each batch's changed rows go to their own ``batch_id`` folder, written
     with overwrite so a replayed batch replaces rather than repeats itself.
-    The rollup table is then the latest logged row per key.
+    A batch is committed only after its days are refreshed, so a stop on the
+    way repeats both and loses nothing.
     """
-    v = spark.readStream.schema(VERDICT_SCHEMA).parquet(paths.verdicts)
-    totals = rollup.deflection_rollup(v, width)
+    totals = rollup.deflection_rollup(paths.read_stream(spark, paths.verdicts, VERDICT_SCHEMA), width)
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}")
+        by_day = batch.withColumn("day", F.to_date("window.start"))
+        by_day.write.format(paths.table_format).mode("overwrite").partitionBy("day").save(
+            f"{paths.changes}/batch_id={batch_id}"
+        )
+        refresh_rollup(spark, paths, batch_id)
 
     q = (
         totals.writeStream.outputMode("update")
@@ -203,51 +215,41 @@ def rollup_step(spark: SparkSession, paths: ChainPaths, width: str = "5 minutes"
         .start()
     )
     q.awaitTermination()
-    refresh_rollup(spark, paths)
 
 
-def read_changes(spark: SparkSession, paths: ChainPaths) -> DataFrame:
-    return spark.read.parquet(paths.changes).select(
-        F.col("batch_id").cast("bigint").alias("batch_id"), "window", "eid",
-        "successful_deflections", "failed_deflections",
-    )
-
-
-def refresh_rollup(spark: SparkSession, paths: ChainPaths) -> DataFrame:
-    """Materialise the current rollup: the latest change per (window, eid)."""
-    try:
-        changes = read_changes(spark, paths)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], rollup_schema())
-    latest = changes.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("window", "eid").orderBy(F.col("batch_id").desc()))
-    ).where(F.col("_n") == 1).select("window", "eid", "successful_deflections", "failed_deflections")
-    latest.write.mode("overwrite").parquet(paths.rollup)
-    return spark.read.parquet(paths.rollup)
+def _changes(spark: SparkSession, paths: ChainPaths) -> DataFrame:
+    return paths.read(spark, paths.changes, f"{ROLLUP_SCHEMA}, batch_id bigint, day date")
 
 
-def rollup_schema() -> str:
-    return ("window struct<start: timestamp, end: timestamp>, eid string, "
-            "successful_deflections bigint, failed_deflections bigint")
+def read_changes(spark: SparkSession, paths: ChainPaths) -> DataFrame:
+    return _changes(spark, paths).select("batch_id", "window", "eid", "successful_deflections", "failed_deflections")
+
+
+def refresh_rollup(spark: SparkSession, paths: ChainPaths, batch_id: int) -> None:
+    """Rewrite the days of the rollup table that a batch has changed, each from its own part of the change log."""
+    changes = _changes(spark, paths)
+    days = [r.day for r in changes.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+    if not days:
+        return
+    totals = F.struct("successful_deflections", "failed_deflections")
+    latest = changes.where(F.col("day").isin(days)).groupBy("day", "window", "eid").agg(
+        F.max_by(totals, "batch_id").alias("latest")
+    )
+    latest.select("window", "eid", "latest.*", "day").write.format(paths.table_format).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").save(paths.rollup)
 
 
 def read_rollup(spark: SparkSession, paths: ChainPaths) -> DataFrame:
-    try:
-        return spark.read.parquet(paths.rollup)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], rollup_schema())
+    return paths.read(spark, paths.rollup, f"{ROLLUP_SCHEMA}, day date").drop("day")
 
 
 def read_verdicts(spark: SparkSession, paths: ChainPaths) -> DataFrame:
-    return spark.read.schema(VERDICT_SCHEMA).parquet(paths.verdicts)
+    return paths.read(spark, paths.verdicts, VERDICT_SCHEMA)
 
 
 def read_feed(spark: SparkSession, paths: ChainPaths) -> DataFrame:
-    return spark.read.schema(VERDICT_SCHEMA).parquet(paths.feed)
+    return paths.read(spark, paths.feed, VERDICT_SCHEMA)
 
 
 def run_chain(spark: SparkSession, paths: ChainPaths, ingest, delay: str = "5 minutes",
