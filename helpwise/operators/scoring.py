@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpwise.functions.timeparse import gap_seconds
-from helpwise.operators.sequence import with_neighbours
+from helpwise.operators.sequence import next_within, with_neighbours
 from helpwise.params import DEFAULT, READ, TICKET, ScoringParams
 
 def next_event(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool = False) -> DataFrame:
@@ -38,6 +38,14 @@ def next_event(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool
     )
 
 
+def next_in_time(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool = False) -> DataFrame:
+    """Clean events with ``next`` of the same visitor, null where the idle timeout ends before it."""
+    return next_within(
+        clean.select("uid", "eventTime", "eid", "type"), params.idle_seconds,
+        slice_seconds=params.slice_seconds, distinct=distinct,
+    )
+
+
 def next_gap() -> Column:
     return gap_seconds(F.col("eventTime"), F.col("next.eventTime"))
 
@@ -66,7 +74,7 @@ def score_reads(paired: DataFrame, params: ScoringParams = DEFAULT,
 
 def deflection_verdicts(clean: DataFrame, params: ScoringParams = DEFAULT) -> DataFrame:
     """One verdict per scored read (key: uid, eventTime)."""
-    return score_reads(next_event(clean, params), params)
+    return score_reads(next_in_time(clean, params), params)
 
 
 def outcome() -> Column:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 SLICE = "_slice"
 
@@ -61,10 +62,7 @@ def with_neighbours(
     w = Window.partitionBy(key, SLICE).orderBy(*order)
     d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds))
     if distinct:
-        same = F.lit(True)
-        for c in order:
-            same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-        d = d.withColumn("_copy", F.lag(F.lit(True)).over(w).isNotNull() & same).where(~F.col("_copy")).drop("_copy")
+        d = _without_copies(d, w, order)
     # Plain columns cross the shuffle; neighbours are read after it.
     d = d.withColumn("_has_nb", F.lead(F.lit(True)).over(w)).withColumn(
         "_has_pb", F.lag(F.lit(True)).over(w)
@@ -97,6 +95,48 @@ def with_neighbours(
     return out if keep_slice else out.drop(SLICE)
 
 
+def next_within(
+    df: DataFrame,
+    reach_seconds: int,
+    key: str = "uid",
+    order: Sequence[str] = EVENT_ORDER,
+    carry: Sequence[str] = ("eventTime", "eid", "type"),
+    slice_seconds: int = 3600,
+    time_col: str = "eventTime",
+    distinct: bool = False,
+) -> DataFrame:
+    """Add ``next``, the next row of the same key if it comes within ``reach_seconds``, else null.
+
+    Every slice also gets copies of the rows up to ``reach_seconds`` after it,
+    so one window per (key, slice) sees all that can matter and no boundary
+    table has to be joined.  In slices narrower than that, copies would
+    outnumber the rows; there ``with_neighbours`` looks across the edges.
+    With ``distinct``, rows equal in the key and all ``order`` columns are
+    kept once.
+    """
+    seconds = F.unix_seconds(F.col(time_col))
+    near = F.unix_seconds(F.col(f"next.{time_col}")) - seconds <= reach_seconds
+    if slice_seconds < reach_seconds:
+        d = with_neighbours(df, key, order, carry, slice_seconds, time_col, distinct=distinct)
+        return d.withColumn("next", F.when(near, F.col("next")))
+    own = _slice_of(time_col, slice_seconds)
+    earliest = F.floor((seconds - reach_seconds) / F.lit(slice_seconds)).cast("bigint")
+    w = Window.partitionBy(key, SLICE).orderBy(*order)
+    d = df.withColumn(SLICE, F.explode(F.sequence(earliest, own)))
+    if distinct:
+        d = _without_copies(d, w, order)
+    d = d.withColumn("next", F.struct(*[F.lead(c).over(w).alias(c) for c in carry]))
+    return d.where(F.col(SLICE) == own).withColumn("next", F.when(near, F.col("next"))).drop(SLICE)
+
+
+def _without_copies(df: DataFrame, w: WindowSpec, order: Sequence[str]) -> DataFrame:
+    """Rows that differ in ``order`` from the row before them in the window."""
+    same = F.lag(F.lit(True)).over(w).isNotNull()
+    for c in order:
+        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+    return df.withColumn("_copy", same).where(~F.col("_copy")).drop("_copy")
+
+
 def carry_marker(
     df: DataFrame,
     marker: Column,

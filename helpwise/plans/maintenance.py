@@ -13,25 +13,33 @@ from helpwise.session import new_run_dir
 from helpwise.sources import tables
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from storage."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str, table_format: str) -> DataFrame:
+    """Write ``df`` and return the table read back from storage."""
+    df.write.format(table_format).mode("overwrite").save(path)
+    return df.sparkSession.read.format(table_format).load(path)
 
 
-def event_dedup_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def event_dedup_table(spark: SparkSession, folder: str, path: str | None = None,
+                      table_format: str = "parquet") -> DataFrame:
     """Write the loaded lines without re-delivered copies; one row per file line."""
     path = path or new_run_dir(spark, "event_dedup")
-    return write_table(cleaning.event_dedup(tables.faq_events(spark, folder)), path)
+    return write_table(cleaning.event_dedup(tables.faq_events(spark, folder)), path, table_format)
 
 
-def current_profiles_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def current_profiles_table(spark: SparkSession, folder: str, path: str | None = None,
+                           table_format: str = "parquet") -> DataFrame:
     """Write one current profile per visitor from the versioned profile rows."""
     path = path or new_run_dir(spark, "current_user_profiles")
-    return write_table(profiles.current_profiles(tables.site_users(spark, folder)), path)
+    return write_table(profiles.current_profiles(tables.site_users(spark, folder)), path, table_format)
+
+
+def lines_around(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Lines that can decide the reads of ``day``.
+
+    Valid times sort as text, so the scan can skip row groups of other days.
+    """
+    end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1, seconds=scoring.DEFAULT.idle_seconds)
+    return lines.where(F.col("ts").between(str(day), str(end)))
 
 
 def verdicts_for_day(clean: DataFrame, day: dt.date) -> DataFrame:
@@ -47,26 +55,25 @@ def verdicts_for_day(clean: DataFrame, day: dt.date) -> DataFrame:
     return scoring.deflection_verdicts(around).where(F.to_date("eventTime") == F.lit(day))
 
 
-def restate_day(verdict_table: str, clean: DataFrame, day: dt.date) -> DataFrame:
+def restate_day(verdict_table: str, clean: DataFrame, day: dt.date, table_format: str = "parquet") -> DataFrame:
     """Replace one day of a day-partitioned verdict table; other days stay as they are.
 
     The day's partition is overwritten as a whole, also when the day has no
     verdicts any more, so rerunning it changes nothing.
     """
-    verdicts_for_day(clean, day).write.mode("overwrite").parquet(f"{verdict_table}/day={day}")
+    verdicts_for_day(clean, day).write.format(table_format).mode("overwrite").save(f"{verdict_table}/day={day}")
     spark = clean.sparkSession
-    return spark.read.parquet(verdict_table).where(F.col("day") == F.lit(day)).drop("day")
+    return spark.read.format(table_format).load(verdict_table).where(F.col("day") == F.lit(day)).drop("day")
 
 
-def build_verdict_table(clean: DataFrame, path: str) -> None:
+def build_verdict_table(clean: DataFrame, path: str, table_format: str = "parquet") -> None:
     """Write all verdicts as a table partitioned by the read's UTC date."""
-    scoring.deflection_verdicts(clean).withColumn("day", F.to_date("eventTime")).write.mode(
-        "overwrite"
-    ).partitionBy("day").parquet(path)
+    verdicts = scoring.deflection_verdicts(clean).withColumn("day", F.to_date("eventTime"))
+    verdicts.write.format(table_format).mode("overwrite").partitionBy("day").save(path)
 
 
 def verdict_restatement(spark: SparkSession, folder: str, day: dt.date | None = None,
-                        path: str | None = None) -> DataFrame:
+                        path: str | None = None, table_format: str = "parquet") -> DataFrame:
     """Build the verdict table, then restate one day of it from all events.
 
     Without a day, the first day of the activity is restated.
@@ -74,7 +81,8 @@ def verdict_restatement(spark: SparkSession, folder: str, day: dt.date | None =
     clean = load_clean_events(spark, folder)
     if path is None:
         path = new_run_dir(spark, "verdicts")
-        build_verdict_table(clean, path)
+        build_verdict_table(clean, path, table_format)
     if day is None:
         day = clean.agg(F.min(F.to_date("eventTime"))).first()[0]
-    return restate_day(path, clean, day)
+    around = cleaning.clean_events(lines_around(tables.faq_events(spark, folder), day))
+    return restate_day(path, around, day, table_format)

@@ -10,6 +10,7 @@ measuring it against the broadcast threshold.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -310,9 +311,9 @@ def user_last_action(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.user_last_action(load_clean_events(spark, folder))
 
 
-def pending_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads still waiting for a verdict at the latest event time."""
-    return scoring.pending_reads(load_clean_events(spark, folder))
+def pending_reads(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Reads still waiting for a verdict at a time, by default that of the latest event."""
+    return scoring.pending_reads(load_clean_events(spark, folder), None if cutoff is None else F.lit(cutoff))
 
 
 def gap_minute_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +330,7 @@ def deflection_threshold_sweep(spark: SparkSession, folder: str, thresholds=rang
     conditional count in the same aggregate; the row per threshold comes from
     unpivoting that single result row.
     """
-    paired = scoring.next_event(load_clean_events(spark, folder))
+    paired = scoring.next_in_time(load_clean_events(spark, folder))
     gap = scoring.next_gap()
     idle = F.col("next").isNull() | (gap > DEFAULT.idle_seconds)
     ticketed = ~idle & (F.col("next.type") == TICKET)
@@ -369,7 +370,7 @@ def tickets_without_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def faq_next_read_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one FAQ read directly followed by another within the idle timeout."""
-    p = scoring.next_event(load_clean_events(spark, folder), distinct=True)
+    p = scoring.next_in_time(load_clean_events(spark, folder), distinct=True)
     step = (
         (F.col("type") == READ)
         & (F.col("next.type") == READ)
@@ -382,7 +383,7 @@ def faq_next_read_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def faq_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
     """Average seconds readers stay on an FAQ before their next read or ticket."""
-    p = scoring.next_event(load_clean_events(spark, folder), distinct=True).where(
+    p = scoring.next_in_time(load_clean_events(spark, folder), distinct=True).where(
         (F.col("type") == READ) & F.col("next").isNotNull() & (scoring.next_gap() <= DEFAULT.idle_seconds)
     )
     return p.groupBy("eid").agg(

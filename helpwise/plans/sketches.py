@@ -19,7 +19,9 @@ from helpwise.sources import tables
 
 # Relative standard deviation of the distinct-count sketches and the accuracy
 # of the quantile summaries (rank error about 1 / accuracy of the group size).
-DISTINCT_RSD = 0.005
+# Readers have a sketch for each FAQ and day, so theirs is the smaller one.
+READERS_RSD = 0.015
+USERS_RSD = 0.005
 QUANTILE_ACCURACY = 10000
 
 
@@ -27,7 +29,7 @@ def approx_distinct_readers_per_faq(spark: SparkSession, folder: str) -> DataFra
     """Approximate distinct readers per FAQ and UTC day."""
     reads = load_clean_events(spark, folder).where(F.col("type") == READ)
     return reads.groupBy(utc_day("eventTime").alias("day"), "eid").agg(
-        F.approx_count_distinct("uid", DISTINCT_RSD).alias("readers")
+        F.approx_count_distinct("uid", READERS_RSD).alias("readers")
     )
 
 
@@ -37,7 +39,7 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
         "uid", strict_event_time("ts").alias("eventTime")
     ).where(F.col("eventTime").isNotNull())
     return ev.groupBy(utc_day("eventTime").alias("day")).agg(
-        F.approx_count_distinct("uid", DISTINCT_RSD).alias("users")
+        F.approx_count_distinct("uid", USERS_RSD).alias("users")
     )
 
 

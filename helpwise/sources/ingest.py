@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from helpwise.operators.cleaning import is_blank
+from helpwise.session import ensure_dir
 
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in ("ts", "uid", "eid", "type")])
 
@@ -108,17 +109,6 @@ def chunk_rows(spark: SparkSession, chunk: list, resolve_path) -> DataFrame:
     return lines.join(keyed, "_key").select("delivery_id", "src_file", "line_no", "ts", "uid", "eid", "type")
 
 
-def appended_deliveries(spark: SparkSession, table_path: str) -> set[int]:
-    """Delivery ids already in the events table (empty when it does not exist)."""
-    try:
-        df = spark.read.schema(EVENTS_SCHEMA).parquet(table_path)
-        return {r[0] for r in df.select("delivery_id").distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-
-
 def ingest_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -126,6 +116,7 @@ def ingest_deliveries(
     table_path: str,
     stop_after: int | None = None,
     deliveries_per_commit: int = 1,
+    table_format: str = "parquet",
 ) -> int:
     """Append pending deliveries to the events table in arrival order.
 
@@ -133,19 +124,17 @@ def ingest_deliveries(
     ``resolve_path(src_file)`` gives where that file landed.  With one
     delivery per commit (the default) each delivery is written by its own job
     into one file, so readers and file streams see whole deliveries in
-    arrival order.  For backfills, ``deliveries_per_commit`` groups
-    consecutive deliveries into one job (one file per delivery, committed
-    together).  ``stop_after`` limits how many are appended in this call, to
+    arrival order.  For backfills, ``deliveries_per_commit`` writes groups of
+    consecutive deliveries in one job; the table holds the same rows, but a
+    stream that reads it sees no order within a group.  ``stop_after`` limits how many are appended in this call, to
     resume later.  Returns the number appended.
     """
-    done = appended_deliveries(spark, table_path)
-    pending = [
-        r for r in deliveries.select("delivery_id", "src_file", "arrived_at")
-        .orderBy("arrived_at", "delivery_id").collect()
-        if r.delivery_id not in done
-    ]
-    if stop_after is not None:
-        pending = pending[:stop_after]
+    done = read_events_table(spark, ensure_dir(spark, table_path), table_format).select("delivery_id").distinct()
+    waiting = (
+        deliveries.select("delivery_id", "src_file", "arrived_at").join(done, "delivery_id", "left_anti")
+        .orderBy("arrived_at", "delivery_id")
+    )
+    pending = (waiting if stop_after is None else waiting.limit(stop_after)).collect()
     step = max(1, deliveries_per_commit)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
@@ -154,9 +143,9 @@ def ingest_deliveries(
             rows = delivery_rows(spark, r.delivery_id, r.src_file, resolve_path(r.src_file)).coalesce(1)
         else:
             rows = chunk_rows(spark, chunk, resolve_path).repartition("delivery_id")
-        rows.write.mode("append").parquet(table_path)
+        rows.write.format(table_format).mode("append").save(table_path)
     return len(pending)
 
 
-def read_events_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(EVENTS_SCHEMA).parquet(table_path)
+def read_events_table(spark: SparkSession, table_path: str, table_format: str = "parquet") -> DataFrame:
+    return spark.read.format(table_format).schema(EVENTS_SCHEMA).load(table_path)

@@ -172,8 +172,8 @@ def test_approximate_reports_within_bounds(spark, sf0001, lines):
             readers[(t.date(), eid)].add(uid)
     got = {(r.day, r.eid): r.readers for r in sketches.approx_distinct_readers_per_faq(spark, sf0001).collect()}
     assert set(got) == set(readers)
-    for k, s in readers.items():
-        assert abs(got[k] - len(s)) <= max(1, 0.2 * len(s))
+    near = [abs(got[k] - len(s)) <= 0.05 * len(s) for k, s in readers.items()]
+    assert sum(near) >= 0.99 * len(near)
     active = defaultdict(set)
     for r in lines:
         t = parse(r["ts"])
@@ -181,8 +181,33 @@ def test_approximate_reports_within_bounds(spark, sf0001, lines):
             active[t.date()].add(r["uid"])
     got = {r.day: r.users for r in sketches.approx_daily_active_users(spark, sf0001).collect()}
     assert set(got) == set(active)
-    for d, s in active.items():
-        assert abs(got[d] - len(s)) <= 0.1 * len(s)
+    near = [abs(got[d] - len(s)) <= 0.02 * len(s) for d, s in active.items()]
+    assert sum(near) >= 0.99 * len(near)
+
+
+def near_rank(values, share, got):
+    """Whether a value stands within a hundredth of all ranks from the one asked for."""
+    values, k, slack = sorted(values), math.ceil(share * len(values)), math.ceil(0.01 * len(values))
+    return got in values[max(0, k - 1 - slack): k + slack]
+
+
+def test_session_duration_quantiles_are_near_ranks(spark, sf0001, lines):
+    times = defaultdict(set)
+    for r in lines:
+        t = parse(r["ts"])
+        if r["uid"] is not None and r["type"] is not None and t is not None:
+            times[r["uid"]].add(t)
+    durations = defaultdict(list)
+    for own in times.values():
+        own = sorted(own)
+        start = own[0]
+        for t, after in zip(own, [*own[1:], None]):
+            if after is None or (after - t).total_seconds() > 1800:
+                durations[start.date()].append(int((t - start).total_seconds()))
+                start = after
+    rows = {r.day: r for r in sketches.approx_session_duration_quantiles(spark, sf0001).collect()}
+    assert {d: r.sessions for d, r in rows.items()} == {d: len(v) for d, v in durations.items()}
+    assert all(near_rank(v, 0.5, rows[d].p50_seconds) and near_rank(v, 0.95, rows[d].p95_seconds) for d, v in durations.items())
 
 
 def test_gap_quantiles_are_near_ranks(spark, sf0001):
@@ -190,12 +215,8 @@ def test_gap_quantiles_are_near_ranks(spark, sf0001):
     for r in reports.read_ticket_gaps(spark, sf0001).where("gap_seconds <= 600").collect():
         gaps[r.ticket_eid].append(r.gap_seconds)
     for r in sketches.approx_gap_quantiles(spark, sf0001).collect():
-        g = sorted(gaps[r.issue_eid])
-        assert r.pairs == len(g)
-        for q, v in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
-            k = math.ceil(q * len(g))
-            slack = math.ceil(0.01 * len(g))
-            assert v in g[max(0, k - 1 - slack): k + slack]
+        g = gaps[r.issue_eid]
+        assert r.pairs == len(g) and near_rank(g, 0.5, r.p50_seconds) and near_rank(g, 0.9, r.p90_seconds)
 
 
 def test_restatement_replaces_one_day_only(spark, sf0001, tmp_path):
