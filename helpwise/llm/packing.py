@@ -36,32 +36,28 @@ class WordIds(dict):
     lower-case words.
     """
 
-    MOST = 400_000
+    MOST = 600_000
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self.parts = {"": b""}
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(part.translate(self.letters))])
-            if len(self.parts) >= self.MOST:
-                self.parts = {"": b""}
-            self.parts[part] = ids
-        return ids
-
     def __missing__(self, chunk: str) -> bytes:
         plain = _PLAIN.fullmatch(chunk)
         if plain:
-            ids = self._part(plain[1].lower()) + self._part(plain[2])
+            letters, marks = plain[1].lower(), plain[2]
+            if chunk == letters or chunk == marks:
+                part = chunk if chunk.isascii() else chunk.translate(self.letters)
+                ids = self._bytes([t.id for t in self.tokenize(part)])
+            else:
+                ids = self[letters] + self[marks]
         else:
             ids = self._bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         if len(self) >= self.MOST:
@@ -70,11 +66,6 @@ class WordIds(dict):
             self[chunk] = ids
         return ids
 
-    def forget(self) -> None:
-        """Free the memory that remembered words take."""
-        self.clear()
-        self.parts = {"": b""}
-
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
@@ -109,7 +100,7 @@ def _cut(path: str, most: int, end_id: int):
                     rows, size = [], 0
             if rows:
                 yield _table(rows)
-        word_ids(path).forget()  # the worker may live on for tasks of another kind
+        word_ids(path).clear()  # the worker may live on for tasks of another kind
 
     return run
 
