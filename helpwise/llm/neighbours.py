@@ -4,6 +4,8 @@ A pseudo-rotation (random signs, then a fast Hadamard transform, three times)
 turns each vector; its bucket is the signed axis that it then lies nearest to.
 Each table has its own rotation.  A query looks into its nearest buckets of
 every table, and all vectors found there are ranked by their exact product.
+Buckets tell directions only, and a long vector can have a large product with
+a query that points elsewhere; so the longest vectors meet every query.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql.window import Window
 from helpwise.llm.wordhash import as_lists
 from helpwise.session import ship_package, stored
 
-BLOCK = 4000  # stored vectors, and queries, of one bucket that a task compares at once
+BLOCK = 4000  # stored vectors, and queries, of one bucket that a task compares at once; no more vectors need no buckets
+LONG = 0.05  # share of the vectors, the longest, that every query is compared with
 
 
 def rotated(x: np.ndarray, table: int) -> np.ndarray:
@@ -35,32 +38,42 @@ def rotated(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def _hashed(tables: int, probes: int, longest: float, level: bool):
-    """Rows (table, bucket, query, vec_id, vector): vectors in their bucket, queries in several."""
+def _hashed(tables: int, probes: int):
+    """Rows (table, bucket, query, vec_id, vector): vectors in their bucket, queries in several.
+
+    One more table has a single bucket, with all queries and the vectors marked ``long``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            ids, query = batch.column("vec_id").to_numpy(), batch.column("query").to_numpy(zero_copy_only=False)
+            ids = batch.column("vec_id").to_numpy()
+            query, long = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("query", "long"))
             vectors = batch.column("vector").flatten().to_numpy().reshape(len(batch), -1)
-            norms = np.linalg.norm(vectors, axis=1)
-            unit = vectors / np.where(query, norms, longest)[:, None]
-            if not level:  # one more axis makes stored vectors equally long and leaves products as they are
-                rest = np.where(query, 0, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2)))
-                unit = np.concatenate([unit, rest[:, None]], axis=1)
+
+            def placed(table: int, rows: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+                return pa.record_batch({
+                    "table": np.full(len(rows), table, np.int32), "bucket": bucket.astype(np.int32),
+                    "query": query[rows], "vec_id": ids[rows], "vector": as_lists(list(vectors[rows])),
+                })
+
+            met = np.flatnonzero(query | long)
+            if len(met):
+                yield placed(tables, met, np.zeros(len(met)))
+            dealt = np.flatnonzero(query | ~long)
+            if not len(dealt):
+                continue
+            unit = vectors[dealt] / np.linalg.norm(vectors[dealt], axis=1)[:, None]
             width = 1 << (unit.shape[1] - 1).bit_length()
             unit = np.pad(unit, ((0, 0), (0, width - unit.shape[1])))
             for table in range(tables):
                 turned = rotated(unit, table)
                 near = np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :probes]
-                times = np.where(query, near.shape[1], 1)
-                rows = np.repeat(np.arange(len(ids)), times)
+                times = np.where(query[dealt], near.shape[1], 1)
+                rows = np.repeat(np.arange(len(dealt)), times)
                 rank = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
-                yield pa.record_batch({
-                    "table": np.full(len(rows), table, np.int32), "bucket": near[rows, rank].astype(np.int32),
-                    "query": query[rows], "vec_id": ids[rows], "vector": as_lists(list(vectors[rows])),
-                })
+                yield placed(table, dealt[rows], near[rows, rank])
 
     return run
 
@@ -103,18 +116,21 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, prob
         "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
     )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    shapes = valid.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.min(norm), F.max(norm))
+    shapes = valid.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.percentile_approx(norm, 1 - LONG))
     shape = shapes.orderBy(F.desc("rows"), "n").first()
     if shape is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, _, shortest, longest = shape
+    width, rows, usual = shape
+    few = rows <= BLOCK
     valid = valid.where(F.size("vector") == width)
     # of equal vectors only the first few can be among the nearest
     alike = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).orderBy("vec_id")
     known = valid.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1)
-    both = known.select("vec_id", F.lit(False).alias("query"), "vector").unionByName(valid.where("query"))
+    both = known.select("vec_id", F.lit(False).alias("query"), "vector", (F.lit(few) | (norm > usual)).alias("long")).unionByName(
+        valid.where("query").withColumn("long", F.lit(False))
+    )
     hashed = stored(both.mapInArrow(
-        _hashed(tables, probes, longest, longest - shortest < 1e-4 * longest),
+        _hashed(0 if few else tables, probes),
         "table int, bucket int, query boolean, vec_id long, vector array<double>",
     ))
     # every block of a bucket's vectors meets every chunk of its queries; there are at most 2 * width buckets a table

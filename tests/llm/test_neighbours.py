@@ -30,5 +30,20 @@ def test_recall_order_and_odd_rows(spark, monkeypatch, block):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("spread", ["one long", "all"])
+def test_recall_with_unequal_lengths(spark, monkeypatch, spread):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 32))[rng.integers(0, 60, 2000)] + 0.7 * rng.normal(size=(2000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x *= np.where(np.arange(2000) == 7, 100, 1)[:, None] if spread == "one long" else np.exp(rng.normal(0, 0.5, (2000, 1)))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(docs, "vec_id % 20 = 0").collect()}
+    products = x[::20] @ x.T
+    products[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = {(20 * q, int(v)) for q, row in enumerate(products) for v in np.argsort(-row)[:20]}
+    assert len(best & found) >= 0.9 * len(best)
+
+
 def test_no_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
