@@ -2,7 +2,8 @@
 
 Every run of ``gram`` characters is hashed; of each ``window`` runs in a row
 the smallest hash is kept, the rightmost where several are equal.  Two texts
-that share ``gram + window - 1`` characters therefore always share a hash.
+that share ``gram + window - 1`` characters therefore always share a hash;
+both are small, so that this also holds for half of a short text.
 White space is left out and A-Z read as a-z; characters outside ASCII count
 once for each of their UTF-8 bytes.
 """
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.llm.wordhash import IS_SPACE, mixed, powers
+from helpwise.llm.wordhash import IS_SPACE, mixed, pieces, powers
 from helpwise.session import ship_package
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
-def winnow(text: str, gram: int = 20, window: int = 80) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: str, gram: int = 8, window: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Kept 32-bit hashes and the character positions at which their runs start, in order of position.
 
     A text shorter than a run is one run; one without characters but white space has none.
@@ -81,7 +82,7 @@ def _deal(tops: np.ndarray):
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come by band in descending order, so each row's next document is the row after it."""
     last = None
-    for batch in batches:
+    for batch in (piece for batch in batches for piece in pieces(batch)):
         rows = []
         for band, extra, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             text = text or ""

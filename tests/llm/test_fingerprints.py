@@ -35,6 +35,14 @@ def test_neighbours_and_edits(spark, band):
     assert got[502].fingerprint == got[501].fingerprint and got[502].near_next == 1
 
 
+def test_short_texts_stay_near_their_edited_copies(spark):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), rng.integers(2, 9))) for _ in range(500)]
+    texts = [" ".join(rng.choice(words, 60))[: rng.integers(50, 201)] for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.near_edited > r.near_next + 0.1 for r in compared_with_next(docs).collect())
+
+
 def test_few_documents(spark):
     one = spark.createDataFrame([(4, "abcd")], "doc_id long, text string")
     assert compared_with_next(one).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()
