@@ -79,16 +79,29 @@ def _deal(tops: np.ndarray):
     return run
 
 
+def _places(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """For each text the positions of each distinct hash, in order of the hashes."""
+    counts, places, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+    for hashes, starts in found:
+        counts.append(np.unique(hashes, return_counts=True)[1])
+        places.append(starts[np.argsort(hashes, kind="stable")])
+        sizes.append(len(counts[-1]))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+    each = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), each)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come by band in descending order, so each row's next document is the row after it."""
     last = None
     for batch in (piece for batch in batches for piece in pieces(batch)):
-        rows = []
+        rows, found = [], []
         for band, extra, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             text = text or ""
-            marks = np.unique(winnow(text)[0])
+            kept = winnow(text)
+            marks = np.unique(kept[0])
             if last and last[0] == band:
-                _, own_id, own, own_marks = last
+                _, own_id, own, own_marks, own_kept = last
                 half = len(own) // 2
                 edited = own[: len(own) - half] + text[:half]
                 edited_marks = np.unique(winnow(edited)[0])
@@ -97,14 +110,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own_marks.astype(">u4").tobytes().hex(), edited_marks.astype(">u4").tobytes().hex(),
                     likeness(own_marks, edited_marks), likeness(own_marks, marks),
                 ))
-            last = None if extra else (band, doc_id, text, marks)
+                found.append(own_kept)
+            last = None if extra else (band, doc_id, text, marks, kept)
         if rows:
-            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], [c.split()[0] for c in COMPARED.split(", ")])
+            yield pa.record_batch([*(pa.array(c) for c in zip(*rows, strict=True)), _places(found)], [c.split()[0] for c in COMPARED.split(", ")])
 
 
 COMPARED = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
+    "near_edited double, near_next double, positions array<array<int>>"
 )
 
 
@@ -114,8 +128,10 @@ def compared_with_next(docs: DataFrame, band: int = 2000) -> DataFrame:
     ``docs`` has a unique ``doc_id`` and a ``text``; null is empty.  The edited
     text has its last half replaced by the start of the next document's, in
     descending order of doc_id, the first following the last.  A fingerprint
-    is its distinct hashes in order, eight hexadecimal digits each.  ``band``
-    is the number of documents that are sorted together, about.
+    is its distinct hashes in order, eight hexadecimal digits each;
+    ``positions`` has, for each of the text's own, the characters at which its
+    runs start.  ``band`` is the number of documents that are sorted together,
+    about.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")

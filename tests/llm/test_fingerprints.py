@@ -31,6 +31,9 @@ def test_neighbours_and_edits(spark, band):
         edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
         assert got[i].n_chars == len(own)
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        marks = [got[i].fingerprint[k : k + 8] for k in range(0, len(got[i].fingerprint), 8)]
+        placed = [(at, mark) for mark, places in zip(marks, got[i].positions, strict=True) for at in places]
+        assert sorted(placed) == [(at, f"{mark:08x}") for mark, at in zip(*winnow(own), strict=True)]
         assert 0 <= got[i].near_edited <= 1 and (edited != own or got[i].near_edited == 1)
     assert got[502].fingerprint == got[501].fingerprint and got[502].near_next == 1
 
