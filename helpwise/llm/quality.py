@@ -4,15 +4,15 @@ Each text is described by its writing: shares of characters and words of
 several kinds.  A Bradley-Terry model learns from pairs of a good and a bad
 document: the chance that one is better is the logistic function of the
 difference of their scores, and a score is a weighted sum of the features.
-The scores of the training documents also give the threshold: the quantile at
-the share of bad ones.
+The scores of all labelled documents that are not held out give the threshold:
+the quantile at the share of bad ones.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +79,7 @@ def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = 50_000, ridge
         slope = gap.T @ (p - 1) / pairs + ridge * w
         curve = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + ridge * np.eye(len(w))
         w -= np.linalg.solve(curve, slope)
-    w = w / scale
-    raw = features @ w
-    return QualityModel(w, float(np.quantile(raw, 1 - good.mean())), 1.0)
+    return QualityModel(w / scale, 0.0, 1.0)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +89,15 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "features": as_lists(list(rows))})
 
 
+def _sums(model: QualityModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+            yield pa.record_batch({"raw": rows.astype(float) @ model.weights})
+
+    return run
+
+
 def _scores(model: QualityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +112,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
 
     ``docs`` has a unique ``doc_id`` and a ``text``; ``labels`` has ``doc_id``
     and ``quality`` (1 good, 0 bad, null unknown).  A quarter of all documents
-    is held out: their labels are never learned from.  The model is fitted on
-    at most ``most_labels`` of the others.  A null text counts as empty; all
+    is held out: their labels are never learned from.  The weights are fitted on
+    at most ``most_labels`` of the others, half of them good; the threshold
+    follows from all of the others.  A null text counts as empty; all
     empty texts have the same score.  Without labels of both kinds, every
     document passes.
     """
@@ -115,6 +123,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
     known = features.join(training_sample(labels, "quality", 4, 2, most_labels), "doc_id").toPandas().sort_values("doc_id")
     rows = np.stack(known["features"]) if len(known) else np.zeros((0, len(KINDS) + 5))
     model = fit_pairs(rows.astype(float), known["label"].to_numpy(int) == 1)
+    if model.weights.any():
+        judged = features.join(labels.where("quality in (0, 1)").where(fold(F.col("doc_id"), 4) != 2), "doc_id")
+        rows, bad = judged.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+        raw = judged.select("features").mapInArrow(_sums(model), "raw double")
+        around = F.percentile_approx("raw", [(bad - 0.5) / rows, (bad + 0.5) / rows], 100_000)  # the last below, the first above
+        model = replace(model, threshold=sum(raw.agg(around).first()[0]) / 2)
     return features.mapInArrow(_scores(model), "doc_id long, score double").select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
         (F.col("score") >= ACCEPT).cast("int").alias("predicted"),

@@ -36,6 +36,19 @@ def test_quality(spark):
     assert check(scores, [(i, not bad) for i, bad in labels], 100) > 0.97
 
 
+def test_quality_threshold_keeps_the_share_of_bad_documents(spark):
+    rng = random.Random(7)
+    rows, labels = [], []
+    for i in range(3000):
+        bad = i % 8 == 0
+        loud = rng.gauss(0.5 if bad else 0.35, 0.1)
+        rows.append((i, " ".join("WORD" if rng.random() < loud else "word" for _ in range(60)), "x"))
+        labels.append((i, int(not bad)))
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+    scores = quality_scores(spark.createDataFrame(rows, SCHEMA), known, most_labels=400).collect()
+    assert abs(sum(r.predicted == 0 for r in scores) / len(scores) - 1 / 8) < 0.03
+
+
 def test_toxicity(spark):
     rows, labels = made_up(lambda text, rng: [*text[:9], rng.choice(("Badword!", "insult")), *text[9:]])
     known = spark.createDataFrame([(i, int(bad)) for i, bad in labels] + [(9000, None)], "doc_id long, toxic int")
