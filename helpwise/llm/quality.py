@@ -46,7 +46,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             out[i, : len(KINDS)] = np.log1p(100 * share)
             out[i, len(KINDS) :] = (
                 np.log1p(100 * (own[1:] == own[:-1]).mean()) if d - c > 1 else 0,
-                len(np.unique(own[:200])) / min(200, d - c), len(np.unique(own)) / (d - c) ** 0.9,
+                sum(len(np.unique(own[k : k + 200])) for k in range(0, d - c, 200)) / (d - c), len(np.unique(own)) / (d - c) ** 0.9,
                 np.log((b - a) / (d - c)), np.log1p(d - c),
             )
     return out

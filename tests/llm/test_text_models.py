@@ -2,7 +2,9 @@
 
 import random
 
-from helpwise.llm.quality import quality_scores
+import pyarrow as pa
+
+from helpwise.llm.quality import KINDS, quality_scores, text_features
 from helpwise.llm.toxicity import toxicity_scores
 
 ODD = [(9000, None), (9001, ""), (9002, " \n"), (9003, "word " * 20000), (9004, "word " * 20000)]
@@ -49,6 +51,12 @@ def test_quality_threshold_keeps_the_share_of_bad_documents(spark):
     assert abs(sum(r.predicted == 0 for r in scores) / len(scores) - 1 / 8) < 0.03
 
 
+def test_distinct_words_of_the_whole_text():
+    varied = " ".join(f"w{i}" for i in range(200))
+    shares = text_features(pa.array([varied, varied + " again" * 600, varied + " " + varied]))[:, len(KINDS) + 1]
+    assert shares.tolist() == [1, (200 + 3) / 800, 1]
+
+
 def test_toxicity(spark):
     rows, labels = made_up(lambda text, rng: [*text[:9], rng.choice(("Badword!", "insult")), *text[9:]])
     known = spark.createDataFrame([(i, int(bad)) for i, bad in labels] + [(9000, None)], "doc_id long, toxic int")
