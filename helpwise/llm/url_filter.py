@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.session import ship_package
+from helpwise.session import ship_package, stored
 
 #: Names in hosts that stand for subjects to block.
 BLOCKED_WORDS = (
@@ -111,14 +111,18 @@ def _labelled_words(counts: dict[str, int], blocked: frozenset[str]):
 
 
 def _judge(counts: dict[str, int], odds: dict[str, float], prior: float):
+    """Adds each page's score by the words in ``odds``, and its other words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(counts)
         for batch in batches:
-            scores = [
-                prior + sum(odds.get(w, 0.0) for w in (*split.host(host), *_NAME.findall(path.lower())))
+            words = [
+                (*split.host(host), *_NAME.findall(path.lower()))
                 for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+            scores = pa.array([prior + sum(odds.get(w, 0.0) for w in own) for own in words], pa.float64())
+            others = pa.array([[w for w in own if w not in odds] for own in words], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores, others], [*batch.schema.names, "score", "others"])
 
     return run
 
@@ -131,7 +135,8 @@ def verdicts(
     ``pages`` has ``page_id`` and ``url``.  ``score`` is the logarithm of the
     odds to block; it decides where no rule fits.  An address that is null or
     has no ``://`` has an empty host and path and is allowed.  The model counts
-    the words of all addresses and keeps the ``vocabulary`` most frequent.
+    the words of all addresses and weighs every one.  Tasks get the
+    ``vocabulary`` most frequent, also to split hosts by; rarer ones are joined.
     Blocked words of up to four letters only count where they stand alone.
     """
     ship_package(pages.sparkSession)
@@ -143,7 +148,7 @@ def verdicts(
     frequent = names.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
     counts = {r["word"]: r["count"] for r in frequent.collect()}
     counts |= {w: max(counts.get(w, 0), sum(counts.values()) // 1000 + 1) for w in blocked if len(w) > 4}
-    times = (
+    times = stored(
         parts.select("host", "path").mapInArrow(_labelled_words(counts, frozenset(blocked)), "word string, blocked boolean, times long")
         .groupBy("word").agg(*(F.sum(F.when(F.col("blocked") == b, F.col("times")).otherwise(0)).alias(n) for n, b in (("bad", True), ("good", False))))
     )
@@ -152,7 +157,15 @@ def verdicts(
     bad, good, words = (x or 0 for x in total)
     odds = {r.word: math.log((r.bad + 1) / (bad + words)) - math.log((r.good + 1) / (good + words)) for r in kept}
     prior = math.log((bad + 1) / (good + 1)) if good else -1.0
-    judged = parts.mapInArrow(_judge(counts, odds, min(prior, -1.0)), "page_id long, host string, path string, score double")
+    judged = parts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _judge(counts, odds, min(prior, -1.0)),
+        "page_id long, host string, path string, row long, score double, others array<string>",
+    )
+    if words > len(kept):
+        judged = stored(judged)
+        weight = F.log((F.col("bad") + 1) / (bad + words)) - F.log((F.col("good") + 1) / (good + words))
+        rare = judged.select("row", F.explode("others").alias("word")).join(times, "word").groupBy("row").agg(F.sum(weight).alias("rare"))
+        judged = judged.join(rare, "row", "left").withColumn("score", F.col("score") + F.coalesce("rare", F.lit(0.0)))
     ruled = judged.withColumn("by_rule", by_rule(rules))
     own = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return ruled.select(

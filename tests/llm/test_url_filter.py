@@ -1,3 +1,5 @@
+import pytest
+
 from helpwise.llm.url_filter import segmented, verdicts
 
 
@@ -26,5 +28,13 @@ def test_rules_and_model(spark):
     assert all(got[i][3] == "allow" for i, *_ in others)
 
 
+def test_rare_words_count(spark):
+    urls = [f"http://garden.org/tea/{i % 30}" for i in range(300)] + ["http://poker.org/royal", "http://poker.org/flush", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    few, all_words = ({r.page_id: r for r in verdicts(pages, vocabulary=n).collect()} for n in (5, 20_000))
+    assert few[300].verdict == few[301].verdict == "block" and len(few) == len(urls)
+    assert all(few[i].verdict == r.verdict and few[i].score == pytest.approx(r.score) for i, r in all_words.items())
+
+
 def test_no_pages(spark):
     assert verdicts(spark.createDataFrame([], "page_id long, url string")).count() == 0
