@@ -101,6 +101,26 @@ def _nearest(k: int):
     return run
 
 
+def _ranked(hashed: DataFrame, k: int) -> DataFrame:
+    """The k best of all vectors that share a bucket with a query."""
+    # every block of a bucket's vectors meets every chunk of its queries; there are at most 2 * width buckets a table
+    times = [F.count_if(F.expr(kind)) for kind in ("not query", "query")]
+    grid = hashed.groupBy("table", "bucket").agg(*(F.ceil(n / BLOCK).alias(c) for n, c in zip(times, ("blocks", "chunks"), strict=True)))
+    spread = (
+        hashed.join(F.broadcast(grid.where("blocks > 0 and chunks > 0")), ["table", "bucket"])
+        .withColumn("block", F.explode(F.expr("if(query, sequence(0L, blocks - 1), array(pmod(xxhash64(vec_id), blocks)))")))
+        .withColumn("chunk", F.explode(F.expr("if(query, array(pmod(xxhash64(vec_id), chunks)), sequence(0L, chunks - 1))")))
+    )
+    found = spread.groupBy("table", "bucket", "block", "chunk").applyInArrow(
+        _nearest(k), "query_id long, vec_id long, score double"
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
 def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, probes: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k other vectors with the largest inner product found.
 
@@ -133,22 +153,18 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, prob
         _hashed(0 if few else tables, probes),
         "table int, bucket int, query boolean, vec_id long, vector array<double>",
     ))
-    # every block of a bucket's vectors meets every chunk of its queries; there are at most 2 * width buckets a table
-    times = [F.count_if(F.expr(kind)) for kind in ("not query", "query")]
-    grid = hashed.groupBy("table", "bucket").agg(*(F.ceil(n / BLOCK).alias(c) for n, c in zip(times, ("blocks", "chunks"), strict=True)))
-    spread = (
-        hashed.join(F.broadcast(grid.where("blocks > 0 and chunks > 0")), ["table", "bucket"])
-        .withColumn("block", F.explode(F.expr("if(query, sequence(0L, blocks - 1), array(pmod(xxhash64(vec_id), blocks)))")))
-        .withColumn("chunk", F.explode(F.expr("if(query, array(pmod(xxhash64(vec_id), chunks)), sequence(0L, chunks - 1))")))
-    )
-    found = spread.groupBy("table", "bucket", "block", "chunk").applyInArrow(
-        _nearest(k), "query_id long, vec_id long, score double"
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    best = _ranked(hashed, k)
+    if few:
+        return best
+    best = stored(best)
+    full = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = stored(valid.where("query").join(full, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return best
+    # queries that found too few in their buckets meet all vectors
+    columns = [F.lit(0).alias("table"), F.lit(0).alias("bucket"), "query", "vec_id", "vector"]
+    rest = _ranked(stored(both.where("not query").select(columns).unionByName(short.select(columns))), k)
+    return best.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

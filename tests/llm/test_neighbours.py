@@ -45,5 +45,14 @@ def test_recall_with_unequal_lengths(spark, monkeypatch, spread):
     assert len(best & found) >= 0.9 * len(best)
 
 
+def test_queries_with_too_few_in_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 5)
+    x = np.random.default_rng(5).normal(size=(30, 32))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(docs, "vec_id < 2", tables=1, probes=1).orderBy("query_id", "rank").collect()
+    exact = [[int(v) for v in np.argsort(-(x @ x[q])) if v != q][:20] for q in (0, 1)]
+    assert [r.vec_id for r in got] == exact[0] + exact[1]
+
+
 def test_no_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
