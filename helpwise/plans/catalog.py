@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpwise.plans import absorption, deflection, maintenance, quality, reports, search, sketches
+from helpwise.plans import absorption, corrections, deflection, facts, maintenance, quality, reports, search, sketches, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +51,11 @@ BATCH_JOBS: dict[str, Job] = {
     "failed_deflections": reports.failed_deflections,
     "late_ticket_deflections": reports.late_ticket_deflections,
     "timeout_deflections": reports.timeout_deflections,
+    "related_faqs": reports.related_faqs,
+    "deflection_fact_table": facts.deflection_fact_table,
+    "late_verdict_corrections": corrections.late_verdict_corrections,
+    "event_line_repair": upkeep.event_line_repair,
+    "deleted_account_erasure": upkeep.deleted_account_erasure,
     "faq_ticket_absorption": absorption.faq_ticket_absorption,
     "delivery_reconciliation": quality.delivery_reconciliation,
     "event_quality_report": quality.event_quality_report,

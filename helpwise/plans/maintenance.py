@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.operators import cleaning, profiles, scoring
@@ -66,6 +66,21 @@ def restate_day(verdict_table: str, clean: DataFrame, day: dt.date, table_format
     return spark.read.format(table_format).load(verdict_table).where(F.col("day") == F.lit(day)).drop("day")
 
 
+def replace_days(rows: DataFrame, path: str, days: list[dt.date | None], table_format: str = "parquet") -> None:
+    """Put ``rows`` in the place of these days of a table partitioned by ``day``; other days stay as they are.
+
+    Days without rows become empty.  The rows may come from the table itself:
+    Spark removes a day's old files only after all new ones are written.
+    """
+    spark, written = rows.sparkSession, Observation()
+    seen = rows.observe(written, F.collect_set("day").alias("days"), F.count_if(F.col("day").isNull()).alias("undated"))
+    seen.write.format(table_format).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").save(path)
+    kept = {*written.get["days"], *([None] if written.get["undated"] else [])}
+    for day in set(days) - kept:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        spark.createDataFrame([], rows.drop("day").schema).write.format(table_format).mode("overwrite").save(f"{path}/day={name}")
+
+
 def build_verdict_table(clean: DataFrame, path: str, table_format: str = "parquet") -> None:
     """Write all verdicts as a table partitioned by the read's UTC date."""
     verdicts = scoring.deflection_verdicts(clean).withColumn("day", F.to_date("eventTime"))

@@ -9,7 +9,7 @@ from helpwise.functions.timeparse import strict_event_time
 from helpwise.operators import cleaning
 from helpwise.operators.skew import salted_join
 from helpwise.params import READ
-from helpwise.session import work_root
+from helpwise.session import stored
 from helpwise.sources import tables
 
 DELIVERY_ORDER = ("arrived_at", "delivery_id")
@@ -92,33 +92,56 @@ def _running_extreme_before(df: DataFrame, value: str, order: tuple[str, ...], n
     )
 
 
-def late_arrival_report(spark: SparkSession, folder: str, delay_seconds: int = 300,
+def delivery_watermarks(spark: SparkSession, folder: str, per_file: DataFrame, delay_seconds: int,
                         slice_seconds: int = 86400) -> DataFrame:
-    """Per delivery: clean rows, the watermark a streaming scorer would hold, late rows.
+    """Deliveries with the watermark they meet: the latest event time of all earlier ones minus the delay.
 
-    The watermark of a delivery is the latest clean event time of all earlier
-    deliveries minus the delay.  Clean rows are summarised per file first
-    (count and latest time), so the running maximum runs over deliveries, not
-    events; late rows are then counted by joining each file's clean rows with
-    the at most few deliveries of that file.
+    ``per_file`` has each file's latest clean event time as ``_file_max``, so
+    the running maximum runs over deliveries, not events.
     """
-    raw = tables.faq_events(spark, folder)
-    clean_rows = cleaning.distinct_lines(raw.where(F.col("type").isin(*cleaning.SCORED_TYPES))).where(
-        F.col("uid").isNotNull()
-    ).select("src_file", strict_event_time("ts").alias("eventTime")).where(F.col("eventTime").isNotNull())
-    # One row per file, used three times below (watermarks, hot-file test,
-    # totals): store it once in the shared checkpoint folder.
-    work_root(spark)
-    per_file = clean_rows.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.max("eventTime").alias("_file_max")
-    ).checkpoint(eager=True)
     files = tables.event_files(spark, folder).select("delivery_id", "src_file", "arrived_at")
     d = files.join(per_file, "src_file", "left")
     slice_col = F.floor(F.unix_seconds("arrived_at") / slice_seconds)
     d = _running_extreme_before(d, "_file_max", DELIVERY_ORDER, "_max_before", slice_col)
-    d = d.withColumn(
-        "watermark", F.col("_max_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return d.withColumn("watermark", F.col("_max_before") - F.make_dt_interval(secs=F.lit(delay_seconds)))
+
+
+def clean_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reads and tickets, one per file line, with the line they came from."""
+    lines = cleaning.distinct_lines(tables.faq_events(spark, folder).where(F.col("type").isin(*cleaning.SCORED_TYPES)))
+    return lines.where(F.col("uid").isNotNull()).select(
+        "src_file", "line_no", strict_event_time("ts").alias("eventTime"), "uid", "eid", "type"
+    ).where(F.col("eventTime").isNotNull())
+
+
+def _latest_per_file(clean_rows: DataFrame) -> DataFrame:
+    """One row per file, stored: it gives watermarks, the test for hot files and totals."""
+    return stored(clean_rows.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("clean_rows"), F.max("eventTime").alias("_file_max")
+    ))
+
+
+def delivered_events(spark: SparkSession, folder: str, delay_seconds: int = 300) -> DataFrame:
+    """Clean events of every delivery, each with the watermark that it met on arrival (null for the first)."""
+    clean_rows = clean_file_lines(spark, folder)
+    per_file = _latest_per_file(clean_rows)
+    marks = delivery_watermarks(spark, folder, per_file, delay_seconds).select("delivery_id", "src_file", "watermark")
+    counts = per_file.select("src_file", F.col("clean_rows").alias("_rows"))
+    return salted_join(clean_rows, marks, "src_file", how="inner", counts=counts).select(
+        "delivery_id", "src_file", "line_no", "eventTime", "uid", "eid", "type", "watermark"
     )
+
+
+def late_arrival_report(spark: SparkSession, folder: str, delay_seconds: int = 300,
+                        slice_seconds: int = 86400) -> DataFrame:
+    """Per delivery: clean rows, the watermark a streaming scorer would hold, late rows.
+
+    Late rows are counted by joining each file's clean rows with the at most
+    few deliveries of that file.
+    """
+    clean_rows = clean_file_lines(spark, folder).select("src_file", "eventTime")
+    per_file = _latest_per_file(clean_rows)
+    d = delivery_watermarks(spark, folder, per_file, delay_seconds, slice_seconds)
     late = (
         salted_join(clean_rows, d.select("delivery_id", "src_file", "watermark"), "src_file", how="inner",
                     counts=per_file.select("src_file", F.col("clean_rows").alias("_rows")))

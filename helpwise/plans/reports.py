@@ -14,13 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helpwise.functions.timeparse import gap_seconds, utc_day
+from helpwise.functions.timeparse import gap_seconds, strict_event_time, utc_day
 from helpwise.operators import cleaning, profiles, rollup, scoring
 from helpwise.operators.sequence import carry_marker, sessions, with_neighbours
 from helpwise.operators.skew import salted_join
 from helpwise.params import DEFAULT, READ, TICKET
 from helpwise.plans.deflection import load_clean_events, load_verdicts
-from helpwise.session import work_root
+from helpwise.session import stored, work_root
 from helpwise.sources import tables
 
 
@@ -456,16 +456,17 @@ def top_active_users(spark: SparkSession, folder: str, top: int = 20) -> DataFra
     )
 
 
-def user_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
-    """Each visitor's activity of every type split at silences over 30 minutes."""
-    from helpwise.functions.timeparse import strict_event_time
-
+def visitor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """(uid, eid, type, eventTime) of every type of activity with a visitor and a valid time, one per file line."""
     lines = cleaning.distinct_lines(
         tables.faq_events(spark, folder).where(F.col("uid").isNotNull() & F.col("type").isNotNull())
     )
-    ev = lines.select("uid", "type", strict_event_time("ts").alias("eventTime")).where(
-        F.col("eventTime").isNotNull()
-    )
+    return lines.select("uid", "eid", "type", strict_event_time("ts").alias("eventTime")).where(F.col("eventTime").isNotNull())
+
+
+def user_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Each visitor's activity of every type split at silences over 30 minutes."""
+    ev = visitor_activity(spark, folder).drop("eid")
     tagged = sessions(ev, gap, slice_seconds=DEFAULT.slice_seconds)
     return tagged.groupBy("uid", "session_start").agg(
         F.max("eventTime").alias("session_end"),
@@ -476,6 +477,35 @@ def user_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFram
     ).select("uid", "session_start", "session_end", "events", "reads", "tickets", "searches")
 
 
+def related_faqs(spark: SparkSession, folder: str, top: int = 10, gap: int = 1800) -> DataFrame:
+    """For each article, the others most often read in the same visit, by the share of visits they have in common.
+
+    A visit counts each article once before articles are paired, so it gives
+    at most one pair for any two of the catalog, however long it is: the
+    endless visit of a shared id weighs no more than the catalog squared.
+    """
+    catalog = tables.faq_articles(spark, folder).select("eid", "retired_at")
+    reads = sessions(visitor_activity(spark, folder), gap, slice_seconds=DEFAULT.slice_seconds).where(F.col("type") == READ)
+    seen = stored(reads.select("uid", "session_start", "eid").distinct().join(catalog.select("eid"), "eid"))
+    visits = seen.groupBy("eid").agg(F.count("*").alias("visits"))
+    other = seen.withColumnRenamed("eid", "related_eid")
+    both = seen.join(other, ["uid", "session_start"]).where("eid < related_eid").groupBy("eid", "related_eid").agg(
+        F.count("*").alias("visits_both")
+    )
+    both = stored(both)  # at most the catalog squared
+    either = both.unionByName(both.select(F.col("related_eid").alias("eid"), F.col("eid").alias("related_eid"), "visits_both"))
+    scored = (
+        either.join(visits, "eid")
+        .join(visits.select(F.col("eid").alias("related_eid"), F.col("visits").alias("_other")), "related_eid")
+        .join(catalog.where("retired_at is null").select(F.col("eid").alias("related_eid")), "related_eid")
+        .withColumn("score", F.col("visits_both") / (F.col("visits") + F.col("_other") - F.col("visits_both")))
+    )
+    order = Window.partitionBy("eid").orderBy(F.desc("score"), "related_eid")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "eid", "rank", "related_eid", "visits_both", "score"
+    )
+
+
 def current_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One current profile per visitor (see ``write_current_profiles`` for the table)."""
     return _profiles(spark, folder)
