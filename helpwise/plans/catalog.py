@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpwise.plans import absorption, corrections, deflection, facts, maintenance, quality, reports, search, sketches, upkeep
+from helpwise.plans import absorption, corrections, deflection, facts, maintenance, quality, reports, risk, search, sketches, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,6 +56,7 @@ BATCH_JOBS: dict[str, Job] = {
     "late_verdict_corrections": corrections.late_verdict_corrections,
     "event_line_repair": upkeep.event_line_repair,
     "deleted_account_erasure": upkeep.deleted_account_erasure,
+    "ticket_risk_scores": risk.ticket_risk_scores,
     "faq_ticket_absorption": absorption.faq_ticket_absorption,
     "delivery_reconciliation": quality.delivery_reconciliation,
     "event_quality_report": quality.event_quality_report,
