@@ -34,7 +34,7 @@ def next_event(clean: DataFrame, params: ScoringParams = DEFAULT, distinct: bool
     """
     return with_neighbours(
         clean.select("uid", "eventTime", "eid", "type"), slice_seconds=params.slice_seconds,
-        distinct=distinct,
+        distinct=distinct, most_rows=params.slice_rows,
     )
 
 
@@ -110,7 +110,7 @@ def user_event_pairs(clean: DataFrame, params: ScoringParams = DEFAULT) -> DataF
     """Each read or ticket with the same visitor's previous one."""
     d = with_neighbours(
         clean.select("uid", "eventTime", "eid", "type"),
-        slice_seconds=params.slice_seconds, nxt=None, prev="prev",
+        slice_seconds=params.slice_seconds, nxt=None, prev="prev", most_rows=params.slice_rows,
     )
     return d.select(
         "uid", "eventTime", "eid", "type",

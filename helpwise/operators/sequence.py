@@ -32,6 +32,17 @@ def _slice_of(time_col: str, slice_seconds: int) -> Column:
     return F.floor(F.unix_seconds(F.col(time_col)) / F.lit(slice_seconds)).cast("bigint")
 
 
+def dense_slices(df: DataFrame, most_rows: int, key: str = "uid", time_col: str = "eventTime", slice_seconds: int = 3600) -> DataFrame:
+    """Slices with more than ``most_rows`` rows of one key, and the seconds after which to cut them.
+
+    Their number is at most that of all rows divided by ``most_rows``.  One
+    second is never cut, as its rows may be tied.
+    """
+    counts = df.groupBy(key, _slice_of(time_col, slice_seconds).alias(SLICE)).agg(F.count(F.lit(1)).alias("_n"))
+    step = F.greatest(F.lit(1), F.floor(F.lit(slice_seconds) * most_rows / F.col("_n"))).cast("bigint")
+    return counts.where(F.col("_n") > most_rows).select(key, SLICE, step.alias("_step"))
+
+
 def with_neighbours(
     df: DataFrame,
     key: str = "uid",
@@ -43,6 +54,7 @@ def with_neighbours(
     prev: str | None = None,
     keep_slice: bool = False,
     distinct: bool = False,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add the next and/or previous row of the same key as struct columns.
 
@@ -55,12 +67,20 @@ def with_neighbours(
     must then identify a row) are kept once.  Such copies are adjacent in the
     window's order, so they are dropped inside the same (key, slice) window,
     without a shuffle of their own.
+
+    With ``most_rows``, rows are counted first, and slices in which a key has
+    more are cut into shorter ones of about that many rows.
     """
     if order[0] != time_col:
         raise ValueError("the order must start with the time column")
     carry = list(carry)
     w = Window.partitionBy(key, SLICE).orderBy(*order)
     d = df.withColumn(SLICE, _slice_of(time_col, slice_seconds))
+    if most_rows:
+        # a slice is then known by the second in which it starts
+        second = F.unix_seconds(F.col(time_col)) - F.col(SLICE) * slice_seconds
+        start = F.col(SLICE) * slice_seconds + F.coalesce(second - second % F.col("_step"), F.lit(0))
+        d = d.join(dense_slices(df, most_rows, key, time_col, slice_seconds), [key, SLICE], "left").withColumn(SLICE, start).drop("_step")
     if distinct:
         d = _without_copies(d, w, order)
     # Plain columns cross the shuffle; neighbours are read after it.

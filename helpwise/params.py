@@ -23,11 +23,16 @@ class ScoringParams:
     slice_seconds: width of the time slices that split one visitor's history
         across tasks (see ``operators.sequence``).  It bounds the work a single
         very active visitor can put on one task; it never changes results.
+    slice_rows: cut slices in which a visitor has more events than this (see
+        ``operators.sequence.with_neighbours``).  It costs a count of all
+        events first, so it is off by default; set it where one id has
+        millions of events an hour.  It never changes results either.
     """
 
     threshold_minutes: int = 5
     idle_seconds: int = 600
     slice_seconds: int = 3600
+    slice_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.idle_seconds < (self.threshold_minutes + 1) * 60:
