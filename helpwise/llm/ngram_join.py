@@ -36,7 +36,7 @@ from helpwise.llm.wordhash import as_lists, pieces, shingle_sets
 from helpwise.session import ship_package, stored
 
 BLOCK = 1000  # sets that one prefix tree holds, about
-PARTS = 4096  # parts into which the n-gram hashes are dealt for the look-up
+PARTS = 4096  # parts into which the n-gram hashes are dealt for the look-up, or one for each partition if there are more
 SIZE, SHARED, GRAMS = range(3)  # what a row of the look-up carries
 
 
@@ -50,7 +50,7 @@ def _spare(n, percent: int):
     return n * (100 - percent) // 100 + 1
 
 
-def _ask(words: int, percent: int):
+def _ask(words: int, percent: int, parts: int):
     """Rows (part, kind, docs, values) that carry the low ends of all sets, and what a batch knows by itself.
 
     Each n-gram of a batch goes to the part its hash names.  One that several
@@ -73,7 +73,7 @@ def _ask(words: int, percent: int):
             )
             here = np.bincount(owner[times[back] > 1], minlength=len(ids))
             docs = np.where(times > 1, -1, ids[owner[at]])
-            part = (grams % np.uint64(PARTS)).astype(np.int32)
+            part = (grams % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
             yield _rows([-1], [SIZE], [ids], [np.array(sizes, np.int64)])
@@ -120,8 +120,9 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def set_sizes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, may_link): set sizes, and whether any other set could be near enough."""
+    parts = max(PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = (
-        docs.mapInArrow(_ask(words, percent), "part int, kind int, docs array<long>, values array<long>")
+        docs.mapInArrow(_ask(words, percent, parts), "part int, kind int, docs array<long>, values array<long>")
         .repartition(F.when(F.col("part") < 0, F.xxhash64("docs")).otherwise(F.col("part")))
         .mapInArrow(_answer, "doc_id long, size long, shared long")
         .groupBy("doc_id").agg(F.sum("size").alias("n_shingles"), F.sum("shared").alias("shared"))
@@ -202,12 +203,11 @@ def _walk(percent: int):
         block = block.combine_chunks()
         ids, lists = block["doc_id"].to_numpy(), block["rare_first"].combine_chunks()
         bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-        grams, times = lists.flatten().to_numpy(), block["times"].combine_chunks().flatten().to_numpy()
-        # number the n-grams by the global order: rare ones first, then by hash
-        found, at, back = np.unique(grams, return_index=True, return_inverse=True)
+        # number the n-grams: those rare in the block first, then by hash
+        found, back, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
         place = np.empty(len(found), np.int64)
-        place[np.lexsort((found, times[at]))] = np.arange(len(found))
-        sets = [place[back[a:b]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        place[np.lexsort((found, times))] = np.arange(len(found))
+        sets = [np.sort(place[back[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         stray = block["stray"].to_numpy() if "stray" in block.column_names else None
         lead, links = ids.copy(), np.zeros(len(ids), np.int64)
         for i, others in tree_links(sets, block["n_shingles"].to_numpy(), percent, stray):
@@ -225,14 +225,15 @@ WALKED = "doc_id long, lead long, links long"
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, component) of different sets (doc_id, n_shingles, grams) that link to others."""
-    grams = sets.select("doc_id", "n_shingles", F.explode("grams").alias("gram"))
+    grams = sets.select("doc_id", F.explode("grams").alias("gram"))
     times = grams.groupBy("gram").agg(F.count("*").cast("int").alias("times")).where("times > 1")
     near = stored(
-        grams.join(times, "gram").groupBy("doc_id", "n_shingles")
+        grams.join(times, "gram").groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("times", "gram"))).alias("shared"))
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
         .withColumn("first", F.expr(f"size(shared) - (n_shingles * {percent} + 99) div 100 + 1").cast("int"))
         .where("first > 0")
-        .select("doc_id", "n_shingles", "first", F.col("shared.gram").alias("rare_first"), F.col("shared.times").alias("times"))
+        .select("doc_id", "n_shingles", "first", F.col("shared.gram").alias("rare_first"))
     )
     first = near.select("doc_id", F.explode(F.slice("rare_first", 1, F.col("first"))).alias("gram"))
     lead = first.groupBy("gram").agg(F.min("doc_id").alias("lead"))
@@ -277,10 +278,10 @@ def _between_blocks(placed: DataFrame, walked: DataFrame, percent: int) -> DataF
     links = walked.select("doc_id", "lead").unionByName(tied.where("near").select(F.col("top").alias("doc_id"), F.col("hub").alias("lead")))
     strays = walked.join(tied.where("not near"), ["family", "block", "lead"], "left_semi").select("doc_id", "family")
     chunks = strays.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
-    spread = placed.select("doc_id", "n_shingles", "rare_first", "times", "family", "block", "blocks").join(chunks, "family")
+    spread = placed.select("doc_id", "n_shingles", "rare_first", "family", "block", "blocks").join(chunks, "family")
     chunk = F.expr("pmod(xxhash64(doc_id, 1), chunks)")
     apart = spread.join(strays.select("doc_id"), "doc_id", "left_semi")
-    columns = ["doc_id", "n_shingles", "rare_first", "times", "family", "block", "chunk", "stray"]
+    columns = ["doc_id", "n_shingles", "rare_first", "family", "block", "chunk", "stray"]
     # a stray meets every block of its family; a block's other sets meet every chunk of strays
     meet = (
         apart.withColumn("chunk", chunk).withColumn("stray", F.lit(True))
