@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +42,46 @@ BEFORE = "phone|mobile|call|fax|telefon|anruf|téléphone|appel|teléfono|llam|\
 NOT_BEFORE = "order|invoice|version|isbn|page|bestell|rechnung|commande|facture|pedido|factura"
 
 
+STRETCH = 128  # matches whose places are summed together
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, also where functions on lists need it at every step."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, pattern: str) -> Column:
-    """(start, stop, match) of all matches, in characters: the text between them gives their places."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    """(start, stop, match) of all matches, in characters: the text between them gives their places.
+
+    A running sum copies its list at every step.  So it is taken over
+    stretches of matches, and over the stretches' lengths.
+    """
     empty = F.expr("cast(array() as array<struct<start: int, stop: int, match: string>>)")
 
+    def end(done: Column) -> Column:
+        return F.coalesce(F.try_element_at(done, F.lit(-1))["stop"], F.lit(0))
+
     def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["stop"], F.lit(0)) + F.length(pair["between"])
+        start = end(done) + pair["gap"]
         return F.concat(done, F.array(F.struct(
             start.alias("start"), (start + F.length(pair["match"])).alias("stop"), pair["match"].alias("match")
         )))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("match"), b.alias("between")))
-    return F.aggregate(pairs, empty, add)
+    def in_stretches(pairs: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(STRETCH))
+        return F.transform(first, lambda i: F.aggregate(F.slice(pairs, i, F.lit(STRETCH)), empty, add))
+
+    def moved(placed: Column) -> Column:
+        starts = F.aggregate(placed, F.array(F.lit(0)), lambda done, own: F.concat(done, F.array(F.element_at(done, -1) + end(own))))
+        return F.flatten(F.zip_with(placed, F.slice(starts, 1, F.size(placed)), lambda own, by: F.transform(own, lambda s: F.struct(
+            (s["start"] + by).alias("start"), (s["stop"] + by).alias("stop"), s["match"].alias("match")
+        ))))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = _once(found, lambda own: F.zip_with(
+        own, F.slice(F.split(text, pattern, -1), 1, F.size(own)), lambda m, b: F.struct(m.alias("match"), F.length(b).alias("gap"))
+    ))
+    return _once(_once(pairs, in_stretches), moved)
 
 
 def _digits(match: Column) -> Column:

@@ -36,6 +36,7 @@ TEXTS = [
     None, "", "é😀 a.b@c.de, x@y.z_q@r.st @a.b a@b a@b.c.", "é 1.2.3.4 300.1.1.1 1.2.3.4.5.6.7.8 001.002.003.004 1.2.3",
     "4111 1111 1111 1111, 4111-1111-1111-1112 and 41111111111111111", "+1 (999) 555-0100. +12 +1 2 3 4 5 6 7 8 9-",
     "7" * 30000, "a" * 30000 + "@", "+" + "1 " * 5000, "a@b.c" * 3, "1 " * 4000,
+    "é x.y@example.com " * 5000,
 ] + [f"please call (999) 555-0{k:03d} today, or +1 (999) 555-0{k:03d}; order 123456{k:03d}7" for k in range(100, 160)]
 
 
@@ -47,7 +48,7 @@ def test_matches_plain_patterns_and_adds_local_numbers(spark):
         assert got == plain(TEXTS[r.doc_id]), r.doc_id
         for s in r.more:
             assert all(s.stop <= a or b <= s.start for a, _, b in got)
-            added += r.doc_id >= 11 and TEXTS[r.doc_id][s.start : s.stop].startswith("(999)")
+            added += r.doc_id >= 12 and TEXTS[r.doc_id][s.start : s.stop].startswith("(999)")
     assert added == 60
 
 
