@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from helpwise.llm.wordhash import as_lists
 from helpwise.session import ship_package, stored
 
-BLOCK = 4000  # stored vectors, and queries, of one bucket that a task compares at once; no more vectors need no buckets
+BLOCK = 4000  # stored vectors, and queries, of one bucket that a task compares at once
 LONG = 0.05  # share of the vectors, the longest, that every query is compared with
 
 
@@ -121,14 +121,15 @@ def _ranked(hashed: DataFrame, k: int) -> DataFrame:
     )
 
 
-def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, probes: int = 10) -> DataFrame:
+def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 10, probes: int = 10, exact: bool = False) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k other vectors with the largest inner product found.
 
     ``vectors`` has a unique ``vec_id`` and an ``embedding``; ``queries`` is a
     condition that picks the queries among them.  Ties go to the smaller
     vec_id.  A vector that is null, zero, of another length than most, or that
     holds a null or a value that is not finite, takes no part.  More
-    ``tables`` and ``probes`` find more and cost more.
+    ``tables`` and ``probes`` find more and cost more; ``exact`` compares every
+    query with all vectors instead.
     """
     ship_package(vectors.sparkSession)
     vector = F.col("embedding").cast("array<double>")
@@ -140,21 +141,20 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, tables: int = 8, prob
     shape = shapes.orderBy(F.desc("rows"), "n").first()
     if shape is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, rows, usual = shape
-    few = rows <= BLOCK
+    width, _, usual = shape
     valid = valid.where(F.size("vector") == width)
     # of equal vectors only the first few can be among the nearest
     alike = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).orderBy("vec_id")
     known = valid.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1)
-    both = known.select("vec_id", F.lit(False).alias("query"), "vector", (F.lit(few) | (norm > usual)).alias("long")).unionByName(
+    both = known.select("vec_id", F.lit(False).alias("query"), "vector", (F.lit(exact) | (norm > usual)).alias("long")).unionByName(
         valid.where("query").withColumn("long", F.lit(False))
     )
     hashed = stored(both.mapInArrow(
-        _hashed(0 if few else tables, probes),
+        _hashed(0 if exact else tables, probes),
         "table int, bucket int, query boolean, vec_id long, vector array<double>",
     ))
     best = _ranked(hashed, k)
-    if few:
+    if exact:
         return best
     best = stored(best)
     full = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
