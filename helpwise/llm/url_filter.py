@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,9 +30,6 @@ RULES = (
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 )
 
-_NAME = re.compile(r"[^\W_]+")
-
-
 def host_of(url: Column) -> Column:
     """After the first ``://`` up to a slash, question mark or hash; A-Z in lower case; else empty."""
     host = F.regexp_extract(url, r"://([^/?#]*)", 1)
@@ -73,104 +69,88 @@ def segmented(name: str, costs: dict[str, float], unseen: float, longest: int =
     return words[::-1]
 
 
-class Splitter:
-    """Words of hosts and paths; each host's names are split once for a task."""
+LONGEST = 24  # characters of a word inside a name
+_APART = r"[^\p{L}\p{N}]+"
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
-        self.costs = {w: math.log(total / n) for w, n in counts.items()}
-        self.unseen = math.log(total) + 1
-        self.hosts: dict[str, list[str]] = {}
 
-    def host(self, host: str) -> list[str]:
-        if host not in self.hosts:
-            if len(self.hosts) > 100_000:
-                self.hosts.clear()
-            self.hosts[host] = [w for name in _NAME.findall(host) for w in segmented(name, self.costs, self.unseen)]
-        return self.hosts[host]
+def words_apart(text: Column) -> Column:
+    """The runs of letters and digits of a text."""
+    return F.filter(F.split(text, _APART), lambda w: w != "")
 
 
-def _labelled_words(counts: dict[str, int], blocked: frozenset[str]):
-    """Counts (word, blocked, times) of all words in a task's addresses, by what their host names."""
+def _segment(total: int):
+    """(name, words): each name split by the costs of the words that could be in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(counts)
         for batch in batches:
-            times: dict[tuple[str, bool], int] = {}
-            for host, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = split.host(host)
-                bad = not blocked.isdisjoint(words)
-                for word in (*words, *_NAME.findall(path.lower())):
-                    times[word, bad] = times.get((word, bad), 0) + 1
-            yield pa.record_batch({
-                "word": pa.array([w for w, _ in times], pa.string()), "blocked": pa.array([b for _, b in times], pa.bool_()),
-                "times": pa.array(times.values(), pa.int64()),
-            })
+            split = []
+            for name, known in zip(batch.column("name").to_pylist(), batch.column("known").to_pylist(), strict=True):
+                costs = {k["word"]: math.log(total / k["times"]) for k in known}
+                split.append(segmented(name, costs, math.log(total) + 1, LONGEST))
+            yield pa.record_batch({"name": batch.column("name"), "words": pa.array(split, pa.list_(pa.string()))})
 
     return run
 
 
-def _judge(counts: dict[str, int], odds: dict[str, float], prior: float):
-    """Adds each page's score by the words in ``odds``, and its other words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(counts)
-        for batch in batches:
-            words = [
-                (*split.host(host), *_NAME.findall(path.lower()))
-                for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
-            ]
-            scores = pa.array([prior + sum(odds.get(w, 0.0) for w in own) for own in words], pa.float64())
-            others = pa.array([[w for w in own if w not in odds] for own in words], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores, others], [*batch.schema.names, "score", "others"])
-
-    return run
+def segmented_names(names: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """(name, words) for different names: all their parts are looked up in the whole table of counted words."""
+    part = F.expr(
+        f"explode(flatten(transform(sequence(1, length(name)), i -> transform(sequence(1, least({LONGEST}, length(name) - i + 1)), n -> substring(name, i, n)))))"
+    )
+    found = names.select("name", part.alias("word")).distinct().join(counts, "word")
+    known = found.groupBy("name").agg(F.collect_list(F.struct("word", "times")).alias("known"))
+    return names.join(known, "name", "left").select(
+        "name", F.coalesce("known", F.expr("cast(array() as array<struct<word: string, times: bigint>>)")).alias("known")
+    ).mapInArrow(_segment(total), "name string, words array<string>")
 
 
-def verdicts(
-    pages: DataFrame, rules: tuple = RULES, blocked: tuple[str, ...] = BLOCKED_WORDS, vocabulary: int = 20_000
-) -> DataFrame:
+def verdicts(pages: DataFrame, rules: tuple = RULES, blocked: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for all pages.
 
     ``pages`` has ``page_id`` and ``url``.  ``score`` is the logarithm of the
     odds to block; it decides where no rule fits.  An address that is null or
     has no ``://`` has an empty host and path and is allowed.  The model counts
-    the words of all addresses and weighs every one.  Tasks get the
-    ``vocabulary`` most frequent, also to split hosts by; rarer ones are joined.
-    Blocked words of up to four letters only count where they stand alone.
+    the words of all addresses and weighs every one, however rare, and hosts
+    are split by all words that stand alone somewhere.  Blocked words of up to
+    four letters only count where they stand alone.
     """
     ship_package(pages.sparkSession)
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     # words stand alone in paths and in host names with hyphens
     apart = F.concat_ws("/", F.array_join(F.filter(F.split("host", r"\."), lambda n: n.contains("-")), "/"), F.lower("path"))
-    names = parts.select(F.explode(F.split(apart, r"[^\p{L}\p{N}]+")).alias("word"))
-    frequent = names.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
-    counts = {r["word"]: r["count"] for r in frequent.collect()}
-    counts |= {w: max(counts.get(w, 0), sum(counts.values()) // 1000 + 1) for w in blocked if len(w) > 4}
-    times = stored(
-        parts.select("host", "path").mapInArrow(_labelled_words(counts, frozenset(blocked)), "word string, blocked boolean, times long")
-        .groupBy("word").agg(*(F.sum(F.when(F.col("blocked") == b, F.col("times")).otherwise(0)).alias(n) for n, b in (("bad", True), ("good", False))))
-    )
-    total = times.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    kept = times.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(vocabulary).collect()
-    bad, good, words = (x or 0 for x in total)
-    odds = {r.word: math.log((r.bad + 1) / (bad + words)) - math.log((r.good + 1) / (good + words)) for r in kept}
-    prior = math.log((bad + 1) / (good + 1)) if good else -1.0
-    judged = parts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _judge(counts, odds, min(prior, -1.0)),
-        "page_id long, host string, path string, row long, score double, others array<string>",
-    )
-    if words > len(kept):
-        judged = stored(judged)
-        weight = F.log((F.col("bad") + 1) / (bad + words)) - F.log((F.col("good") + 1) / (good + words))
-        rare = judged.select("row", F.explode("others").alias("word")).join(times, "word").groupBy("row").agg(F.sum(weight).alias("rare"))
-        judged = judged.join(rare, "row", "left").withColumn("score", F.col("score") + F.coalesce("rare", F.lit(0.0)))
-    ruled = judged.withColumn("by_rule", by_rule(rules))
-    own = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
-    return ruled.select(
-        "page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", own).alias("verdict"), "score"
+    alone = stored(parts.select(F.explode(words_apart(apart)).alias("word")).groupBy("word").agg(F.count("*").alias("times")))
+    total = alone.agg(F.sum("times")).first()[0] or 0
+    listed = pages.sparkSession.createDataFrame([(w, total // 1000 + 1) for w in blocked if len(w) > 4], "word string, times long")
+    counts = stored(alone.unionByName(listed).groupBy("word").agg(F.max("times").alias("times")))
+    hosts = stored(parts.groupBy("host").agg(F.count("*").alias("pages")))
+    named = hosts.select("host", F.explode(words_apart(F.col("host"))).alias("name"))
+    split = stored(segmented_names(named.select("name").distinct(), counts, total + sum(r.times for r in listed.collect()) + 1))
+    own = stored(named.join(split, "name").select("host", F.explode("words").alias("word")))
+    bad = own.where(F.col("word").isin(*blocked)).select("host").distinct().withColumn("bad", F.lit(1))
+    # words of a page: those of its host, once for all its pages, and those of its path
+    labelled = hosts.join(stored(bad), "host", "left").select("host", "pages", F.coalesce("bad", F.lit(0)).alias("bad"))
+    of_hosts = own.join(labelled, "host").groupBy("word", "bad").agg(F.sum("pages").alias("times"))
+    in_paths = parts.select("host", F.explode(words_apart(F.lower("path"))).alias("word")).groupBy("host", "word").agg(F.count("*").alias("n"))
+    of_paths = in_paths.join(labelled, "host").groupBy("word", "bad").agg(F.sum("n").alias("times"))
+    times = stored(of_hosts.unionByName(of_paths).groupBy("word").agg(
+        *(F.sum(F.when(F.col("bad") == b, F.col("times")).otherwise(0)).alias(n) for n, b in (("blocked", 1), ("good", 0)))
+    ))
+    n_blocked, n_good, words = (x or 0 for x in times.agg(F.sum("blocked"), F.sum("good"), F.count("*")).first())
+    prior = min(math.log((n_blocked + 1) / (n_good + 1)) if n_good else -1.0, -1.0)
+    weight = F.log((F.col("blocked") + 1) / (n_blocked + words)) - F.log((F.col("good") + 1) / (n_good + words))
+    weights = stored(times.select("word", weight.alias("weight")))
+    # a host and a path are weighed once, however many pages have them
+    host_score = own.join(weights, "word").groupBy("host").agg(F.sum("weight").alias("host_score"))
+    paths = parts.select("path").distinct()
+    path_score = paths.select("path", F.explode(words_apart(F.lower("path"))).alias("word")).join(weights, "word").groupBy("path").agg(
+        F.sum("weight").alias("path_score")
     )
+    judged = parts.join(stored(host_score), "host", "left").join(stored(path_score), "path", "left").withColumn(
+        "score", F.lit(prior) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    ).withColumn("by_rule", by_rule(rules))
+    verdict = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
+    return judged.select("page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", verdict).alias("verdict"), "score")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

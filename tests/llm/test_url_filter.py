@@ -1,6 +1,6 @@
-import pytest
+from pyspark.sql import functions as F
 
-from helpwise.llm.url_filter import segmented, verdicts
+from helpwise.llm.url_filter import segmented, segmented_names, verdicts
 
 
 def test_splits_names_into_likely_words():
@@ -31,9 +31,25 @@ def test_rules_and_model(spark):
 def test_rare_words_count(spark):
     urls = [f"http://garden.org/tea/{i % 30}" for i in range(300)] + ["http://poker.org/royal", "http://poker.org/flush", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    few, all_words = ({r.page_id: r for r in verdicts(pages, vocabulary=n).collect()} for n in (5, 20_000))
-    assert few[300].verdict == few[301].verdict == "block" and len(few) == len(urls)
-    assert all(few[i].verdict == r.verdict and few[i].score == pytest.approx(r.score) for i, r in all_words.items())
+    got = {r.page_id: r.verdict for r in verdicts(pages).collect()}
+    assert got == {i: "block" if i in (300, 301) else "allow" for i in range(len(urls))}
+
+
+def test_words_that_go_with_blocked_hosts_block_others(spark):
+    """Addresses made up for the test; no listed word is in the last two."""
+    urls = [f"http://casino{i}.org/jackpot/bonus/{i}" for i in range(60)] + [f"http://garden{i}.org/tea/leaf/{i}" for i in range(90)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://lucky.org/jackpot/bonus", "http://jackpotbonus.org/"])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in verdicts(pages).collect()}
+    assert got == {i: "allow" if 60 <= i < 150 else "block" for i in range(152)}
+
+
+def test_names_split_by_rare_words_of_a_large_table(spark):
+    counts = spark.range(30_000).select(F.concat(F.lit("w"), "id").alias("word"), F.lit(50).alias("times")).union(
+        spark.createDataFrame([("oolong", 1), ("teapot", 1)], "word string, times long")
+    )
+    names = spark.createDataFrame([("oolongteapot",), ("x",), ("é" * 40,)], "name string")
+    split = {r.name: r.words for r in segmented_names(names, counts, 1_500_002).collect()}
+    assert split["oolongteapot"] == ["oolong", "teapot"] and "".join(split["é" * 40]) == "é" * 40 and split["x"] == ["x"]
 
 
 def test_no_pages(spark):
