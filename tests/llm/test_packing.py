@@ -2,7 +2,7 @@ import os
 import zlib
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,6 +16,7 @@ def ids_of(text):
     return TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)  # the first text also loads the tokenizer
 @given(st.text(alphabet=st.one_of(st.sampled_from("abcÉßÿ' \n\t.,!*<|>019_\x1c ̈Σσİµª×"), st.characters(codec="utf-8")), max_size=40))
 def test_word_by_word_encoding_equals_whole_text(text):
     assert np.frombuffer(word_ids(PATH).encode(text), "<u4").tolist() == ids_of(text)
