@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.llm.labels import fold, training_sample
 from helpwise.llm.wordhash import NOT_WORD, as_lists, pieces, text_bytes, word_hashes
-from helpwise.session import ship_package
+from helpwise.session import ship_package, stored
 
 BUCKETS = 1 << 22
 WIDTHS = (1, 2, 3)
@@ -64,7 +65,6 @@ class ToxicityModel:
     filters: dict[int, np.ndarray]  # by width: (width, DEPTH, FILTERS)
     weights: np.ndarray
     bias: float = 0.0
-    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(len(COMMON)))
 
     def matches(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's strongest match of each filter, and the position of the match; rows hold no empty text."""
@@ -150,26 +150,35 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, least: int = 5, epochs: int
     return model
 
 
-def calibrate(
-    model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray, language: np.ndarray, least: int = 30, cost: int = 5
-) -> None:
-    """For each language, the threshold with the fewest wrong calls; a language with few toxic texts takes that of all.
+def best_cut(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The threshold with the fewest wrong calls, in the widest gap where several have as few.
 
-    A clean text called toxic counts ``cost`` times, as clean texts are more frequent than in the training sample.
+    ``clean`` and ``toxic`` count the texts at each logit, in ascending order.
     """
+    wrong = np.append(0, np.cumsum(toxic)) + clean.sum() - np.append(0, np.cumsum(clean))
+    edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
+    cut = np.where(wrong == wrong.min(), np.diff(edges), -1).argmax()
+    return float(edges[cut : cut + 2].mean())
 
-    def best(z: np.ndarray, y: np.ndarray) -> float:
-        order = np.argsort(z)
-        z, y = z[order], y[order]
-        wrong = np.concatenate([[0], np.cumsum(y)]) + cost * ((~y).sum() - np.concatenate([[0], np.cumsum(~y)]))
-        cut = int(np.flatnonzero(wrong == wrong.min()).mean())
-        return float(np.mean(z[max(0, cut - 1) : cut + 1]))
 
-    overall = best(logits, toxic)
-    for k in range(len(COMMON)):
-        own = language == k
-        enough = min(toxic[own].sum(), (~toxic[own]).sum()) >= least
-        model.thresholds[k] = best(logits[own], toxic[own]) if enough else overall
+def calibrate(judged: DataFrame, least: int = 30, steps: int = 100) -> np.ndarray:
+    """For each language, the threshold with the fewest wrong calls over all labelled texts (logit, language, toxic).
+
+    Logits are counted in ``steps`` steps a unit, so that the counts stay as
+    small with any number of texts.  A language with fewer than ``least`` texts
+    of either label takes the threshold of all.
+    """
+    counts = judged.groupBy("language", F.round(F.col("logit") * steps).alias("step")).agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")
+    ).toPandas()  # at most 100 * steps + 1 for each language
+
+    def best(own: pd.DataFrame) -> float:
+        sums = own.groupby("step")[["clean", "toxic"]].sum()
+        return best_cut(sums.index.to_numpy() / steps, sums["clean"].to_numpy(), sums["toxic"].to_numpy())
+
+    overall = best(counts)
+    own = (counts[counts["language"] == k] for k in range(len(COMMON)))
+    return np.array([best(c) if min(c["clean"].sum(), c["toxic"].sum()) >= least else overall for c in own])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,17 +191,15 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _score(model: ToxicityModel | None):
+def _logits(model: ToxicityModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _language_table()
         for batch in batches:
             for piece in pieces(batch):
                 words, first = buckets(piece.column("text"))
-                z = np.full(len(piece), -5.0)
-                if model:
-                    z = model.logits(words, first) - model.thresholds[languages(words, first, table)]
+                z = np.clip(model.logits(words, first), -50, 50) if model else np.full(len(piece), -5.0)
                 yield pa.record_batch({
-                    "doc_id": piece.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(z, -50, 50))),
+                    "doc_id": piece.column("doc_id"), "logit": z, "language": languages(words, first, table).astype(np.int32),
                 })
 
     return run
@@ -204,8 +211,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labels: int = 6000)
     ``docs`` has a unique ``doc_id`` and a ``text``; ``labels`` has ``doc_id``
     and ``toxic`` (1, 0 or null for unknown).  A fifth of all documents is held
     out: their labels are never learned from.  The network is trained on the
-    whole texts of at most ``most_labels`` of the others.  A null text counts
-    as empty.  Without labels of both kinds, no document is called toxic.
+    whole texts of at most ``most_labels`` of the others; the thresholds follow
+    from all of the others.  A null text counts as empty.  Without labels of both kinds, no document is called toxic.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -218,9 +225,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labels: int = 6000)
     if toxic.any() and not toxic.all():
         texts = [np.asarray(t) for t in known["words"]]
         model = fit(texts, toxic)
-        words, first = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        calibrate(model, model.logits(words, first), toxic, languages(words, first, _language_table()))
-    return docs.mapInArrow(_score(model), "doc_id long, score double").select(
+    scored, thresholds = docs.mapInArrow(_logits(model), "doc_id long, logit double, language int"), np.zeros(len(COMMON))
+    if model:
+        scored = stored(scored)
+        judged = labels.where("toxic in (0, 1)").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+        thresholds = calibrate(scored.join(judged, "doc_id"))
+    threshold = F.get(F.lit(thresholds.tolist()), F.col("language"))
+    return scored.withColumn("score", 1 / (1 + F.exp(threshold - F.col("logit")))).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from helpwise.llm.quality import KINDS, quality_scores, text_features
-from helpwise.llm.toxicity import toxicity_scores
+from helpwise.llm.toxicity import best_cut, toxicity_scores
 
 ODD = [(9000, None), (9001, ""), (9002, " \n"), (9003, "word " * 20000), (9004, "word " * 20000)]
 SCHEMA = "doc_id long, text string, score string"
@@ -63,6 +64,28 @@ def test_toxicity(spark):
     assert check(toxicity_scores(spark.createDataFrame(rows, SCHEMA), known), labels, 80) > 0.95
 
 
+def test_toxicity_threshold_follows_the_share_of_toxic_documents(spark):
+    """One document in ten is toxic; a word that a fifth of either kind holds must not count against clean ones."""
+    rng = random.Random(8)
+    rows, labels = [], []
+    for i in range(4000):
+        bad = i % 10 == 0
+        text = [f"w{rng.randrange(300)}" for _ in range(30)]
+        word = ("insult" if rng.random() < 0.8 else "crude") if bad else "crude" if rng.random() < 0.2 else "fine"
+        rows.append((i, " ".join([*text[:9], word, *text[9:]]), "x"))
+        labels.append((i, int(bad)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for known in (1000, 4000):
+        scores = toxicity_scores(docs, spark.createDataFrame(labels[:known], "doc_id long, toxic int"), most_labels=600).collect()
+        assert sum(r.predicted != labels[r.doc_id][1] for r in scores if r.held_out) / sum(r.held_out for r in scores) < 0.04
+
+
+def test_best_cut():
+    z = np.array([-2.0, -1, 0, 3, 4])
+    assert best_cut(z, np.array([5, 3, 1, 0, 0]), np.array([0, 0, 0, 2, 2])) == 1.5
+    assert best_cut(z, np.array([9, 9, 9, 9, 9]), np.array([1, 1, 1, 1, 1])) == 4.5
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", ""), (2, None, "")], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
