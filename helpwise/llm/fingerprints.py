@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,7 +108,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 edited_marks = np.unique(winnow(edited)[0])
                 rows.append((
                     own_id, len(own), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(),
-                    own_marks.astype(">u4").tobytes().hex(), edited_marks.astype(">u4").tobytes().hex(),
+                    b64encode(own_marks.astype(">u4")).decode(), b64encode(edited_marks.astype(">u4")).decode(),
                     likeness(own_marks, edited_marks), likeness(own_marks, marks),
                 ))
                 found.append(own_kept)
@@ -122,23 +123,24 @@ COMPARED = (
 )
 
 
-def compared_with_next(docs: DataFrame, band: int = 2000) -> DataFrame:
+def compared_with_next(docs: DataFrame, band: int = 2000, most_bands: int = 10_000) -> DataFrame:
     """Fingerprints of all texts, and how alike they stay when half a text is replaced.
 
     ``docs`` has a unique ``doc_id`` and a ``text``; null is empty.  The edited
     text has its last half replaced by the start of the next document's, in
     descending order of doc_id, the first following the last.  A fingerprint
-    is its distinct hashes in order, eight hexadecimal digits each;
-    ``positions`` has, for each of the text's own, the characters at which its
-    runs start.  ``band`` is the number of documents that are sorted together,
-    about.
+    is its distinct hashes in order, four bytes each, in base64; ``positions``
+    has, for each of the text's own, the characters at which its runs start.
+    ``band`` is the number of documents that are sorted together, about; it
+    grows where there would be more than ``most_bands`` bands, whose bounds
+    pass through the driver.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     total, highest = docs.agg(F.count("*"), F.max("doc_id")).first()
     if not total:
         return docs.sparkSession.createDataFrame([], COMPARED)
-    bands = max(1, total // band)
+    bands = min(max(1, total // band), most_bands)
     cuts = docs.agg(F.percentile_approx("doc_id", [k / bands for k in range(1, bands + 1)], max(10_000, 10 * bands))).first()[0]
     tops = np.unique([*cuts, highest])
     dealt = docs.mapInArrow(_deal(tops), "band long, extra boolean, doc_id long, text string")

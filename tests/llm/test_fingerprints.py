@@ -1,4 +1,5 @@
 import hashlib
+from base64 import b64decode
 
 import numpy as np
 import pytest
@@ -19,11 +20,11 @@ def test_rightmost_of_equal_hashes():
     assert winnow("a" * 30, 3, 8)[1].tolist() == list(range(7, 28))
 
 
-@pytest.mark.parametrize("band", [2, 1000])
-def test_neighbours_and_edits(spark, band):
+@pytest.mark.parametrize(("band", "most_bands"), [(2, 100), (2, 3), (1000, 100)])
+def test_neighbours_and_edits(spark, band, most_bands):
     texts = {i * 3: ("é%d " % (i % 7)) * i for i in range(40)} | {500: None, 501: "x" * 3000, 502: "x" * 3000}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, band int").repartition(5)
-    got = {r.doc_id: r for r in compared_with_next(docs, band).collect()}
+    got = {r.doc_id: r for r in compared_with_next(docs, band, most_bands).collect()}
     order = sorted(texts, reverse=True)
     assert set(got) == set(texts)
     for i, after in zip(order, order[1:] + order[:1], strict=True):
@@ -31,9 +32,9 @@ def test_neighbours_and_edits(spark, band):
         edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
         assert got[i].n_chars == len(own)
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        marks = [got[i].fingerprint[k : k + 8] for k in range(0, len(got[i].fingerprint), 8)]
+        marks = np.frombuffer(b64decode(got[i].fingerprint), ">u4").tolist()
         placed = [(at, mark) for mark, places in zip(marks, got[i].positions, strict=True) for at in places]
-        assert sorted(placed) == [(at, f"{mark:08x}") for mark, at in zip(*winnow(own), strict=True)]
+        assert sorted(placed) == [(at, mark) for mark, at in zip(*winnow(own), strict=True)]
         assert 0 <= got[i].near_edited <= 1 and (edited != own or got[i].near_edited == 1)
     assert got[502].fingerprint == got[501].fingerprint and got[502].near_next == 1
 
