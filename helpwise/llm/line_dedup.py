@@ -90,13 +90,14 @@ def repeated_lines(docs: DataFrame, words: int = 50) -> DataFrame:
     marks = stored(docs.select("doc_id", "text").mapInArrow(
         _fingerprints(words), "mark long, doc_id long, runs array<long>, starts array<long>, stops array<long>"
     ))
-    again = marks.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
+    # both counts are stored before they are joined: only then can Spark split the rows of a very common line
+    again = stored(marks.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark"))
     runs = stored(
         marks.join(again, "mark").select("doc_id", F.explode(F.arrays_zip("runs", "starts", "stops")).alias("x"))
         .select("doc_id", F.col("x.runs").alias("run"), F.col("x.starts").alias("start"), F.col("x.stops").alias("stop"))
     )
     first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("times"))
-    later = runs.join(first.where("times > 1"), "run").where(
+    later = runs.join(stored(first.where("times > 1")), "run").where(
         "doc_id > first.doc_id or (doc_id = first.doc_id and start >= first.stop)"
     )
     return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
