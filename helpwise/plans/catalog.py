@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpwise.plans import absorption, corrections, deflection, facts, maintenance, quality, reports, risk, search, sketches, upkeep
+from helpwise.plans import (
+    absorption, corrections, deflection, facts, maintenance, quality, reports, risk, search, sharing, sketches, upkeep,
+    versions,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,6 +69,11 @@ BATCH_JOBS: dict[str, Job] = {
     "top_search_terms": search.top_search_terms,
     "search_term_heavy_hitters": search.search_term_heavy_hitters,
     "search_terms_before_ticket": search.search_terms_before_ticket,
+    "search_outcomes": search.search_outcomes,
+    "search_result_ranking": search.search_result_ranking,
+    "missing_articles": reports.missing_articles,
+    "shareable_event_log": sharing.shareable_event_log,
+    "verdict_table_versions": versions.verdict_table_versions,
     "approx_distinct_readers_per_faq": sketches.approx_distinct_readers_per_faq,
     "approx_daily_active_users": sketches.approx_daily_active_users,
     "approx_gap_quantiles": sketches.approx_gap_quantiles,

@@ -524,3 +524,28 @@ def late_ticket_deflections(spark: SparkSession, folder: str) -> DataFrame:
 def timeout_deflections(spark: SparkSession, folder: str) -> DataFrame:
     """Reads followed by silence for the idle timeout (successes)."""
     return load_verdicts(spark, folder).where(scoring.is_timeout())
+
+
+def missing_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticket type and language, tickets of visitors who had no article on it in their language.
+
+    ``translatable`` counts those that an article in another language
+    addresses.  Tickets are counted per visitor, type and languages on offer
+    before they meet the profiles, so a visitor with very many tickets
+    crosses that join in a few rows.
+    """
+    offers = tables.faq_articles(spark, folder).where(F.col("related_issue").isNotNull()).groupBy(
+        F.col("related_issue").alias("eid")
+    ).agg(F.collect_set(F.struct("lang", "published_at", "retired_at")).alias("offers"))
+    tickets = cleaning.unique_events(load_clean_events(spark, folder).where(F.col("type") == TICKET)).join(offers, "eid", "left")
+    on_offer = F.filter("offers", lambda a: (a["published_at"] <= F.col("eventTime")) & (
+        a["retired_at"].isNull() | (a["retired_at"] > F.col("eventTime"))
+    ))
+    langs = F.coalesce(F.array_sort(F.array_distinct(F.transform(on_offer, lambda a: a["lang"]))), F.array().cast("array<string>"))
+    per_user = tickets.select("uid", "eid", langs.alias("langs")).groupBy("uid", "eid", "langs").agg(F.count(F.lit(1)).alias("n"))
+    spoken = profiles.current_profiles(tables.site_users(spark, folder)).select("uid", F.lower(F.substring_index("locale", "-", 1)).alias("lang"))
+    lacking = per_user.join(spoken, "uid").where(~F.coalesce(F.array_contains("langs", F.col("lang")), F.lit(False)))
+    return lacking.groupBy(F.col("eid").alias("issue_eid"), "lang").agg(
+        F.sum("n").alias("tickets"), F.countDistinct("uid").alias("users"),
+        F.sum(F.when(F.size("langs") > 0, F.col("n")).otherwise(0)).alias("translatable"),
+    )

@@ -1,4 +1,4 @@
-"""Search-term reports: most frequent terms, heavy hitters, terms before tickets."""
+"""Search-term reports: frequent terms, terms before tickets, what searches lead to and which articles answer them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helpwise.functions.terms import fold_term
-from helpwise.functions.timeparse import strict_event_time
+from helpwise.functions.timeparse import gap_seconds, strict_event_time
 from helpwise.operators import cleaning
 from helpwise.operators.sequence import carry_marker, running_position, sessions
-from helpwise.params import DEFAULT, TICKET
+from helpwise.params import DEFAULT, READ, TICKET
+from helpwise.plans.deflection import load_verdicts
 from helpwise.session import work_root
 from helpwise.sources import tables
 
@@ -107,3 +108,56 @@ def search_terms_before_ticket(spark: SparkSession, folder: str, top: int = 50,
         F.sum(F.col("_sign") * F.coalesce(F.col("_seen._pos"), F.lit(0))).cast("bigint").alias("tickets_after")
     ).where(F.col("tickets_after") >= 1)
     return _ranked(per_term, "tickets_after", top).select("rank", "term", "tickets_after")
+
+
+def search_outcomes(spark: SparkSession, folder: str, window_seconds: int = 600) -> DataFrame:
+    """Per term, how many searches led to a read, to a ticket or to neither.
+
+    What counts is the visitor's first read or ticket in the same second or up
+    to ten minutes later.  Searches are counted per typed text before they are
+    folded, so each text is folded once however often it was typed.
+    """
+    place = F.when(F.col("type") == SEARCH, 0).when(F.col("type") == READ, 1).otherwise(2)
+    lines = cleaning.distinct_lines(
+        tables.faq_events(spark, folder).where(F.col("type").isin(SEARCH, READ, TICKET) & F.col("uid").isNotNull())
+    ).select(
+        "uid", strict_event_time("ts").alias("eventTime"), place.alias("_ord"), F.when(F.col("type") == SEARCH, F.col("eid")).alias("typed"),
+    ).where(F.col("eventTime").isNotNull())
+    marker = F.when(F.col("_ord") > 0, F.struct("eventTime", "_ord"))
+    tagged = carry_marker(lines, marker, "_then", order=("eventTime", "_ord"), slice_seconds=DEFAULT.slice_seconds, forward=False)
+    near = F.coalesce(gap_seconds("eventTime", "_then.eventTime") <= window_seconds, F.lit(False))
+    per_text = tagged.where(F.col("_ord") == 0).groupBy("typed").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(near & (F.col("_then._ord") == 1)).alias("to_read"),
+        F.count_if(near & (F.col("_then._ord") == 2)).alias("to_ticket"),
+        F.count_if(~near).alias("unanswered"),
+    )
+    counts = ["searches", "to_read", "to_ticket", "unanswered"]
+    terms = per_text.select(fold_term("typed").alias("term"), *counts).where(F.col("term").isNotNull())
+    return terms.groupBy("term").agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def search_result_ranking(spark: SparkSession, folder: str, top: int = 10, window_seconds: int = 600) -> DataFrame:
+    """Per term, the articles on offer whose reads after a search most often settled the matter.
+
+    A scored read belongs to the visitor's latest search up to ten minutes
+    before it; where that second holds several searches, once to each term.
+    """
+    searches = search_lines(spark, folder).withColumn("eventTime", strict_event_time("ts")).where(
+        F.col("uid").isNotNull() & F.col("eventTime").isNotNull()
+    ).groupBy("uid", "eventTime").agg(F.collect_set("term").alias("terms"))
+    reads = load_verdicts(spark, folder).select("uid", "eventTime", "eid", "SDefCount", "FDefCount")
+    both = reads.withColumn("_ord", F.lit(1)).unionByName(searches.withColumn("_ord", F.lit(0)), allowMissingColumns=True)
+    marker = F.when(F.col("_ord") == 0, F.struct("eventTime", "_ord", "terms"))
+    tagged = carry_marker(both, marker, "_search", order=("eventTime", "_ord"), slice_seconds=DEFAULT.slice_seconds)
+    found = tagged.where((F.col("_ord") == 1) & (gap_seconds("_search.eventTime", "eventTime") <= window_seconds))
+    per = found.select("eid", "SDefCount", "FDefCount", F.explode("_search.terms").alias("term")).groupBy("term", "eid").agg(
+        F.sum("SDefCount").alias("successful"), F.sum("FDefCount").alias("failed")
+    )
+    offered = tables.faq_articles(spark, folder).where(F.col("retired_at").isNull()).select("eid")
+    best = Window.partitionBy("term").orderBy(F.desc("successful"), "failed", "eid")
+    return (
+        per.where(F.col("successful") >= 1).join(offered, "eid", "left_semi")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+        .select("term", "rank", "eid", "successful", "failed")
+    )
