@@ -95,15 +95,17 @@ def chunk_rows(spark: SparkSession, chunk: list, resolve_path) -> DataFrame:
     """Several deliveries read in one scan; a file delivered twice yields its lines twice.
 
     A landed file may be a single file or a folder of part files, so each
-    row is matched on its own path or on its folder.
+    row is matched on its own path or on its folder, written as Spark reports
+    it: an address with special characters escaped.
     """
+    address = spark._jvm.org.apache.hadoop.fs.Path
     paths = sorted({resolve_path(r.src_file) for r in chunk})
     lines = numbered_lines(spark, paths).where(~is_blank())
     lines = lines.withColumn(
         "_key", F.explode(F.array(_plain_path(F.col("_file")), _plain_path(F.regexp_replace("_file", "/[^/]*$", ""))))
     )
     keyed = spark.createDataFrame(
-        [(r.delivery_id, r.src_file, resolve_path(r.src_file).rstrip("/")) for r in chunk],
+        [(r.delivery_id, r.src_file, address(resolve_path(r.src_file)).toUri().toString()) for r in chunk],
         "delivery_id bigint, src_file string, _landed string",
     ).withColumn("_key", _plain_path(F.col("_landed")))
     return lines.join(keyed, "_key").select("delivery_id", "src_file", "line_no", "ts", "uid", "eid", "type")

@@ -1,4 +1,4 @@
-"""Streaming activity jobs over the events table: line dedup, sessions, ticket volume.
+"""Streaming activity jobs over the events table: line dedup, sessions, ticket volume and surges.
 
 Each runs once per call with ``trigger(availableNow=True)`` and keeps its
 state and offsets in its own checkpoint under the chain's folder.
@@ -6,7 +6,7 @@ state and offsets in its own checkpoint under the chain's folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helpwise.functions.timeparse import strict_event_time
@@ -58,7 +58,7 @@ def dedup_step(spark: SparkSession, paths: ChainPaths) -> None:
     """Append each file line not written before; a re-delivered file adds nothing.
 
     The set of written (src_file, line_no) keys lives in the checkpoint's
-state store (on disk, in RocksDB), so restarts neither lose nor
+    state store (on disk, in RocksDB), so restarts neither lose nor
     repeat a line.  The result does not depend on batch boundaries, so a run
     takes all deliveries that have arrived in one batch.
     """
@@ -117,5 +117,66 @@ def ticket_volume_step(spark: SparkSession, paths: ChainPaths, issue_types: Data
     return late
 
 
+HOURS = "issue_eid string, hour_start timestamp, tickets bigint, first_ticket timestamp, batch_id bigint"
+SURGES = "issue_eid string, hour_start timestamp, tickets bigint, usual double, batch_id bigint"
+
+
+def surges(hours: DataFrame, least: int = 5, times_usual: int = 3, past_hours: int = 24) -> DataFrame:
+    """Hours in which an issue type drew at least ``least`` tickets and ``times_usual`` times its usual number.
+
+    ``hours`` has the tickets of each issue type (``issue_eid``, null being one
+    type) and hour; hours without tickets are left out and count 0.  Usual is
+    the mean of the ``past_hours`` before.  Nothing is a surge until tickets
+    of any type go back that far.
+    """
+    start = F.unix_seconds("hour_start")
+    before = Window.partitionBy("issue_eid").orderBy(start).rangeBetween(-3600 * past_hours, -3600)
+    rows = hours.withColumn("_past", F.coalesce(F.sum("tickets").over(before), F.lit(0)))
+    first = hours.agg(F.unix_seconds(F.min("first_ticket"))).scalar()
+    return rows.where(
+        (F.col("tickets") >= least) & (F.col("tickets") * past_hours >= F.col("_past") * times_usual)
+        & (start - first >= 3600 * past_hours)
+    ).withColumn("usual", F.col("_past") / past_hours).drop("_past")
+
+
+def ticket_surges_step(spark: SparkSession, paths: ChainPaths, delay: str = "1 hour", **rule: int) -> int:
+    """Append an alert for each surge of tickets once its hour can no longer change; ``rule`` is that of ``surges``.
+
+    Reads move the watermark as tickets do; they pass the first query as bare
+    times, at most one a second.  Closed hours go to the table ``ticket_hours``
+    and are compared there with the hours before them.  Each batch writes its
+    own folders, so that one run again after a stop repeats nothing.  Returns
+    the reads and tickets dropped as late.
+    """
+    ticket = F.col("type") == TICKET
+    clean = clean_stream(paths.read_stream(spark, paths.events, EVENTS_SCHEMA, maxFilesPerTrigger=1)).select(
+        F.when(ticket, F.col("uid")).alias("uid"), "eventTime", F.when(ticket, F.col("eid")).alias("eid"), "type"
+    )
+    rows, late = _on_time(clean, ["uid", "eventTime", "eid", "type"], paths, "surge_tickets", delay)
+    # Bare times are left out by the counts: a filter would keep them from moving the watermark.
+    own = F.when(F.col("uid").isNotNull(), F.col("eventTime"))
+    hours = rows.groupBy(F.window("eventTime", "1 hour").alias("hour"), "eid").agg(
+        F.count(own).alias("tickets"), F.min(own).alias("first_ticket")
+    ).where("tickets > 0").select(F.col("eid").alias("issue_eid"), F.col("hour.start").alias("hour_start"), "tickets", "first_ticket")
+    table, alerts = f"{paths.root}/ticket_hours", f"{paths.root}/ticket_surges"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(paths.table_format).mode("overwrite").save(f"{table}/batch_id={batch_id}")
+        known = paths.read(spark, table, HOURS).where(F.col("batch_id") <= batch_id)
+        found = surges(known, **rule).where(F.col("batch_id") == batch_id)
+        found.select("issue_eid", "hour_start", "tickets", "usual").write.format(paths.table_format).mode("overwrite").save(
+            f"{alerts}/batch_id={batch_id}"
+        )
+
+    hours.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint("ticket_surges")).foreachBatch(
+        alert
+    ).trigger(availableNow=True).start().awaitTermination()
+    return late
+
+
+def read_surges(spark: SparkSession, paths: ChainPaths) -> DataFrame:
+    return paths.read(spark, f"{paths.root}/ticket_surges", SURGES).drop("batch_id")
+
+
 def read_output(spark: SparkSession, paths: ChainPaths, name: str) -> DataFrame:
     return spark.read.format(paths.table_format).load(f"{paths.root}/{name}")

@@ -67,6 +67,10 @@ class ChainPaths:
     def control(self) -> str:
         return f"{self.root}/control"
 
+    @property
+    def past(self) -> str:
+        return f"{self.root}/past"
+
     @property
     def verdicts(self) -> str:
         return f"{self.root}/verdicts"
@@ -121,6 +125,15 @@ def _run(query) -> list[dict]:
     return [p for p in query.recentProgress]
 
 
+def past_path(spark: SparkSession, paths: ChainPaths) -> str | None:
+    """Where ``handover`` has left the scored past of this chain, once it is whole; None without one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(paths.past)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+    whole = sorted(n.removesuffix(".whole") for n in names if n.endswith(".whole"))
+    return f"{paths.past}/{whole[0]}" if whole else None
+
+
 def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
                params: ScoringParams = DEFAULT, deliveries_per_batch: int = 1) -> int:
     """Score newly appended deliveries into the verdict table; returns rows dropped as late."""
@@ -129,9 +142,14 @@ def score_step(spark: SparkSession, paths: ChainPaths, delay: str = "5 minutes",
     events = paths.read_stream(spark, paths.events, EVENTS_SCHEMA, maxFilesPerTrigger=deliveries_per_batch)
     control = paths.read_stream(spark, paths.control, CONTROL_SCHEMA)
     clean = clean_stream(events).select("uid", "eventTime", "eid", "type").unionByName(control)
+    past = past_path(spark, paths)
+    if past:
+        clean = clean.unionByName(paths.read_stream(spark, f"{past}/open_events", CONTROL_SCHEMA))
     verdicts = clean.withWatermark("eventTime", delay).groupBy("uid").applyInPandasWithState(
         make_scorer(params), VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
+    if past:
+        verdicts = verdicts.unionByName(paths.read_stream(spark, f"{past}/verdicts", VERDICT_SCHEMA))
     with session_settings(spark, SCORING_SETTINGS):
         q = (
             verdicts.writeStream.format(paths.table_format)

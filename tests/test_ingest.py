@@ -85,3 +85,14 @@ def test_backfill_in_one_commit_equals_one_by_one(spark, tmp_path):
     a = Counter(tuple(r) for r in read_events_table(spark, one).collect())
     b = Counter(tuple(r) for r in read_events_table(spark, bulk).collect())
     assert a == b and sum(a.values()) == 11
+
+
+def test_backfill_finds_files_with_special_characters_in_their_path(spark, tmp_path):
+    folders = ["day=1%2Fa b+c", "nöde#2"]
+    files = {name: write(tmp_path / name, FILE_B) for name in folders}
+    rows = [(i, name, dt.datetime(2024, 3, 4, 12)) for i, name in enumerate(folders)]
+    deliveries = spark.createDataFrame(rows, "delivery_id bigint, src_file string, arrived_at timestamp")
+    table = str(tmp_path / "events")
+    assert ingest_deliveries(spark, deliveries, files.get, table, deliveries_per_commit=2) == 2
+    got = sorted((r.delivery_id, r.src_file, r.line_no) for r in read_events_table(spark, table).collect())
+    assert got == [(i, name, 2) for i, name in enumerate(folders)]
