@@ -96,3 +96,18 @@ def test_backfill_finds_files_with_special_characters_in_their_path(spark, tmp_p
     assert ingest_deliveries(spark, deliveries, files.get, table, deliveries_per_commit=2) == 2
     got = sorted((r.delivery_id, r.src_file, r.line_no) for r in read_events_table(spark, table).collect())
     assert got == [(i, name, 2) for i, name in enumerate(folders)]
+
+
+def test_many_deliveries_are_files_of_their_own_in_arrival_order(spark, tmp_path):
+    files = {f"n/{i}.csv": write(tmp_path / str(i), FILE_B) for i in range(12)}
+    rows = [(100 - i, f"n/{i}.csv", dt.datetime(2024, 3, 4, 12, i)) for i in range(12)]
+    deliveries = spark.createDataFrame(rows, "delivery_id bigint, src_file string, arrived_at timestamp")
+    table = tmp_path / "events"
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("ingest of 12 files", "")
+    assert ingest_deliveries(spark, deliveries, files.get, str(table)) == 12
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("ingest of 12 files")) < 12
+    landed = sorted(table.glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    assert [spark.read.parquet(str(f)).first().delivery_id for f in landed] == [100 - i for i in range(12)]
+    assert landed == sorted(landed)
