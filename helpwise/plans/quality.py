@@ -40,18 +40,16 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, clean, ignored and rejected by reason, and reads of unknown FAQs.
 
-    Lines are classified and counted per (file, read id) first; only that
-    small summary is matched against the catalog.
+    Lines are classified where they are read, so that only their class and read
+    id are compared for copies.  They are counted per (file, read id), and only
+    that small summary is matched against the catalog.
     """
-    lines = cleaning.distinct_lines(tables.faq_events(spark, folder))
-    status = cleaning.line_status()
-    clean_read = (status == "clean") & (F.col("type") == READ)
-    per = lines.select(
-        "src_file",
-        status.alias("status"),
-        clean_read.alias("_clean_read"),
-        F.when(clean_read, F.col("eid")).alias("read_eid"),
-    ).groupBy("src_file", "read_eid").agg(
+    raw = tables.faq_events(spark, folder).withColumn("status", cleaning.line_status())
+    clean_read = (F.col("status") == "clean") & (F.col("type") == READ)
+    lines = cleaning.distinct_lines(raw.select(
+        "src_file", "line_no", "status", clean_read.alias("_clean_read"), F.when(clean_read, F.col("eid")).alias("read_eid")
+    ))
+    per = lines.groupBy("src_file", "read_eid").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s)
           for s in ("clean", "ignored", "blank", "type_variant", "bad_ts", "null_uid")],
         F.count(F.lit(1)).alias("lines"),
@@ -108,10 +106,9 @@ def delivery_watermarks(spark: SparkSession, folder: str, per_file: DataFrame, d
 
 def clean_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reads and tickets, one per file line, with the line they came from."""
-    lines = cleaning.distinct_lines(tables.faq_events(spark, folder).where(F.col("type").isin(*cleaning.SCORED_TYPES)))
-    return lines.where(F.col("uid").isNotNull()).select(
-        "src_file", "line_no", strict_event_time("ts").alias("eventTime"), "uid", "eid", "type"
-    ).where(F.col("eventTime").isNotNull())
+    scored = tables.faq_events(spark, folder).where(F.col("type").isin(*cleaning.SCORED_TYPES))
+    lines = scored.select("src_file", "line_no", strict_event_time("ts").alias("eventTime"), "uid", "eid", "type")
+    return cleaning.distinct_lines(lines).where(F.col("uid").isNotNull() & F.col("eventTime").isNotNull())
 
 
 def _latest_per_file(clean_rows: DataFrame) -> DataFrame:
