@@ -212,6 +212,7 @@ def sessions(
     time_col: str = "eventTime",
     order: Sequence[str] | None = None,
     slice_seconds: int = 3600,
+    totals: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Tag every row with ``session_start``: sessions split at silences.
 
@@ -224,6 +225,11 @@ def sessions(
     the latest start before the slice, depend only on earlier slices; both
     come from a per-slice summary (first, last and latest inner start), which
     is one row per key and slice, ordered by a small window per key.
+
+    With ``totals``, aggregates of the rows, the result has one row for each
+    part of a session that lies in one slice: the key, ``session_start``,
+    ``part_end`` (its last time) and these.  Parts are summed up where the
+    slice is, so that far fewer rows are sent on and none is sent back.
     """
     order = tuple(order or (time_col,))
     t = F.unix_seconds(F.col(time_col))
@@ -235,6 +241,14 @@ def sessions(
     d = d.withColumn("_inner", F.when(inner_start, F.col(time_col))).withColumn(
         "_run", F.max("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+    if totals:
+        parts = d.groupBy(key, SLICE, "_run").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("part_end"), *totals)
+        by_time = Window.partitionBy(key).orderBy("_first")
+        silence = F.unix_seconds("_first") - F.unix_seconds(F.lag("part_end").over(by_time))
+        starts = F.when(silence.isNull() | (silence > gap_seconds), F.col("_first"))
+        return parts.withColumn("_starts", starts).withColumn(
+            "session_start", F.max("_starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+        ).drop(SLICE, "_run", "_first", "_starts")
     summary = d.groupBy(key, SLICE).agg(
         F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.max("_inner").alias("_inner_max")
     )

@@ -458,23 +458,21 @@ def top_active_users(spark: SparkSession, folder: str, top: int = 20) -> DataFra
 
 def visitor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """(uid, eid, type, eventTime) of every type of activity with a visitor and a valid time, one per file line."""
-    lines = cleaning.distinct_lines(
-        tables.faq_events(spark, folder).where(F.col("uid").isNotNull() & F.col("type").isNotNull())
-    )
-    return lines.select("uid", "eid", "type", strict_event_time("ts").alias("eventTime")).where(F.col("eventTime").isNotNull())
+    raw = tables.faq_events(spark, folder).where(F.col("uid").isNotNull() & F.col("type").isNotNull())
+    timed = raw.select("src_file", "line_no", "uid", "eid", "type", strict_event_time("ts").alias("eventTime"))
+    return cleaning.distinct_lines(timed).select("uid", "eid", "type", "eventTime").where(F.col("eventTime").isNotNull())
 
 
 def user_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
     """Each visitor's activity of every type split at silences over 30 minutes."""
-    ev = visitor_activity(spark, folder).drop("eid")
-    tagged = sessions(ev, gap, slice_seconds=DEFAULT.slice_seconds)
-    return tagged.groupBy("uid", "session_start").agg(
-        F.max("eventTime").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("type") == READ, 1)).alias("reads"),
-        F.count(F.when(F.col("type") == TICKET, 1)).alias("tickets"),
-        F.count(F.when(F.col("type") == "s", 1)).alias("searches"),
-    ).select("uid", "session_start", "session_end", "events", "reads", "tickets", "searches")
+    counts = {"events": F.lit(True), "reads": F.col("type") == READ, "tickets": F.col("type") == TICKET, "searches": F.col("type") == "s"}
+    parts = sessions(
+        visitor_activity(spark, folder), gap, slice_seconds=DEFAULT.slice_seconds,
+        totals=[F.count_if(kind).alias(name) for name, kind in counts.items()],
+    )
+    return parts.groupBy("uid", "session_start").agg(
+        F.max("part_end").alias("session_end"), *(F.sum(name).alias(name) for name in counts)
+    )
 
 
 def related_faqs(spark: SparkSession, folder: str, top: int = 10, gap: int = 1800) -> DataFrame:

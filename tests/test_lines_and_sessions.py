@@ -37,3 +37,17 @@ def test_copies_are_dropped_without_sorting_what_a_scan_reads(spark, tmp_path):
 def test_quality_report_compares_classes_and_not_texts(spark, sf0001):
     plan = _plan(event_quality_report(spark, sf0001))
     assert any("line_no" in line and "status" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_sums_of_session_parts_equal_those_of_tagged_rows(spark):
+    draw = random.Random(5)
+    start = dt.datetime(2024, 3, 4)
+    rows = [(f"u{draw.randrange(6)}", start + dt.timedelta(seconds=draw.randrange(400_000))) for _ in range(1500)]
+    events = spark.createDataFrame(rows, "uid string, eventTime timestamp")
+    for width in (600, 3600, 50_000):
+        tagged = sessions(events, 1800, slice_seconds=width).groupBy("uid", "session_start").agg(
+            F.max("eventTime").alias("end"), F.count("*").alias("n")
+        )
+        parts = sessions(events, 1800, slice_seconds=width, totals=[F.count("*").alias("n")])
+        summed = parts.groupBy("uid", "session_start").agg(F.max("part_end").alias("end"), F.sum("n").alias("n"))
+        assert sorted(summed.collect()) == sorted(tagged.collect())
