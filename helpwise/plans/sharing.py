@@ -69,4 +69,6 @@ def shareable_event_log(spark: SparkSession, folder: str, secret: str | None = N
     editions cannot be linked.
     """
     rows = shareable_events(spark, tables.faq_events(spark, folder), secret or secrets.token_hex(32))
+    # equal pseudonyms, most of the table's size, take little room side by side
+    rows = rows.sortWithinPartitions("visitor")
     return write_table(rows, path or new_run_dir(spark, "shareable_events"), table_format)

@@ -39,6 +39,15 @@ def test_quality_report_compares_classes_and_not_texts(spark, sf0001):
     assert any("line_no" in line and "status" in line for line in plan.splitlines() if "Aggregate" in line)
 
 
+def test_lines_of_a_visitor_lie_together_in_the_shareable_log(spark, sf0001, tmp_path):
+    shareable_event_log(spark, sf0001, "made up for this test", str(tmp_path / "log"))
+    files = spark.read.parquet(str(tmp_path / "log")).select(F.input_file_name().alias("file"), "visitor").collect()
+    by_file = {}
+    for row in files:
+        by_file.setdefault(row.file, []).append(row.visitor)
+    assert by_file and all(visitors == sorted(visitors) for visitors in by_file.values())
+
+
 def test_sums_of_session_parts_equal_those_of_tagged_rows(spark):
     draw = random.Random(5)
     start = dt.datetime(2024, 3, 4)
