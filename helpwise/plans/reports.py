@@ -483,8 +483,11 @@ def related_faqs(spark: SparkSession, folder: str, top: int = 10, gap: int = 180
     endless visit of a shared id weighs no more than the catalog squared.
     """
     catalog = tables.faq_articles(spark, folder).select("eid", "retired_at")
-    reads = sessions(visitor_activity(spark, folder), gap, slice_seconds=DEFAULT.slice_seconds).where(F.col("type") == READ)
-    seen = stored(reads.select("uid", "session_start", "eid").distinct().join(catalog.select("eid"), "eid"))
+    read = F.when(F.col("type") == READ, F.col("eid"))
+    activity = visitor_activity(spark, folder).select("uid", "eventTime", read.alias("read"))
+    parts = sessions(activity, gap, slice_seconds=DEFAULT.slice_seconds, totals=[F.collect_set("read").alias("read")])
+    reads = parts.select("uid", "session_start", F.explode("read").alias("eid")).distinct()
+    seen = stored(reads.join(catalog.select("eid"), "eid"))
     visits = seen.groupBy("eid").agg(F.count("*").alias("visits"))
     other = seen.withColumnRenamed("eid", "related_eid")
     both = seen.join(other, ["uid", "session_start"]).where("eid < related_eid").groupBy("eid", "related_eid").agg(
