@@ -38,7 +38,7 @@ def lenient_event_time(ts: Column) -> Column:
 
 def repaired_lines(raw: DataFrame) -> DataFrame:
     """Rejected lines with a visitor, a recognisable type and a clear time, as typed events; one per file line."""
-    bad = cleaning.bad_event_rows(cleaning.distinct_lines(raw))
+    bad = cleaning.distinct_lines(cleaning.bad_event_rows(raw))
     return bad.select(
         "src_file", "line_no", lenient_event_time(F.col("ts")).alias("eventTime"), "uid", "eid", cleaning.folded_type(F.col("type")).alias("type")
     ).where(F.col("uid").isNotNull() & F.col("type").isin(*cleaning.SCORED_TYPES) & F.col("eventTime").isNotNull())
@@ -56,7 +56,7 @@ def repair_into(raw: DataFrame, typed: str, quarantine: str, table_format: str =
     repaired.join(there, key, "left_anti").withColumn("origin", F.lit("repaired")).write.format(table_format).mode("append").partitionBy(
         "origin"
     ).save(typed)
-    left = cleaning.bad_event_rows(cleaning.distinct_lines(raw)).join(repaired.select(key), key, "left_anti")
+    left = cleaning.distinct_lines(cleaning.bad_event_rows(raw)).join(repaired.select(key), key, "left_anti")
     left.write.format(table_format).mode("overwrite").save(quarantine)
 
 

@@ -34,6 +34,11 @@ def test_copies_are_dropped_without_sorting_what_a_scan_reads(spark, tmp_path):
     assert lines.count() == lines.select("line_no").distinct().count() == 24_998
 
 
+def test_rejected_lines_alone_are_compared_for_copies(spark, tmp_path):
+    below = _before_first_shuffle(_plan(repaired_lines(_lines(spark, str(tmp_path / "lines")))))
+    assert "type_variant" in below
+
+
 def test_quality_report_compares_classes_and_not_texts(spark, sf0001):
     plan = _plan(event_quality_report(spark, sf0001))
     assert any("line_no" in line and "status" in line for line in plan.splitlines() if "Aggregate" in line)
