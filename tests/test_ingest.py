@@ -111,3 +111,22 @@ def test_many_deliveries_are_files_of_their_own_in_arrival_order(spark, tmp_path
     landed = sorted(table.glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
     assert [spark.read.parquet(str(f)).first().delivery_id for f in landed] == [100 - i for i in range(12)]
     assert landed == sorted(landed)
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    number = max(40, 5 * cores)
+    files = {f"n/{i}.csv": write(tmp_path / f"f{i}", FILE_B) for i in range(number)}
+    deliveries = spark.createDataFrame(
+        [(i, name, dt.datetime(2024, 3, 4, 12)) for i, name in enumerate(files)], "delivery_id bigint, src_file string, arrived_at timestamp"
+    )
+    table = str(tmp_path / "events")
+    spark.sparkContext.setJobGroup("many_files", "many small files")
+    try:
+        assert ingest_deliveries(spark, deliveries, files.get, table) == number
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup("many_files") for s in seen.getJobInfo(job).stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= 4 * cores
+    assert read_events_table(spark, table).count() == number
