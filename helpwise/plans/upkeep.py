@@ -129,12 +129,17 @@ def deleted_accounts(events: DataFrame, profiles: DataFrame) -> DataFrame:
     return events.where(F.col("uid").rlike(ACCOUNT)).select("uid").distinct().join(profiles.select("uid"), "uid", "left_anti")
 
 
+def sent_if_few(accounts: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """The same ids, sent to every task unless they are very many, so that a join leaves the rows of a table where they are."""
+    return F.broadcast(accounts) if accounts.count() <= most else accounts
+
+
 def erase_accounts(accounts: DataFrame, table: str, table_format: str = "parquet") -> int:
     """Remove all rows of these accounts from a table partitioned by ``day``; returns the number of days written anew.
 
     Days without such rows are not touched, so a second run writes nothing.
     """
-    spark = accounts.sparkSession
+    spark, accounts = accounts.sparkSession, sent_if_few(accounts)
     rows = spark.read.format(table_format).load(table)
     days = [r.day for r in rows.join(accounts, "uid", "left_semi").select("day").distinct().collect()]
     if days:

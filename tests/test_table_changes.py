@@ -10,6 +10,7 @@ from helpwise.operators import cleaning, scoring
 from helpwise.plans import corrections, facts, maintenance, quality, risk, upkeep
 from helpwise.plans.deflection import load_clean_events
 from helpwise.sources import tables
+from helpwise.streaming.pipeline import session_settings
 from tests.compare import rows_of_spark
 
 
@@ -73,6 +74,15 @@ def test_a_day_may_become_empty(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [("b", dt.date(2024, 3, 5))]
 
 
+def test_erasing_few_accounts_leaves_the_rows_where_they_are(spark):
+    rows, accounts = spark.range(9).selectExpr("string(id) uid", "id"), spark.createDataFrame([("3",)], "uid string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for most, moved in ((1, False), (0, True)):
+            left = rows.join(upkeep.sent_if_few(accounts, most), "uid", "left_anti")
+            assert left.count() == 8
+            assert ("hashpartitioning(uid" in left._jdf.queryExecution().executedPlan().toString()) == moved
+
+
 def test_repaired_lines_are_added_once(spark, sf0001, tmp_path):
     lines = tables.faq_events(spark, sf0001)
     clean = quality.clean_file_lines(spark, sf0001)
