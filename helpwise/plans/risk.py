@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.functions.timeparse import gap_seconds
@@ -45,6 +45,15 @@ def read_moments(clean: DataFrame) -> DataFrame:
     return paired.where(F.col("type") == READ).select("uid", "eventTime", "eid", before.cast("double").alias("before"))
 
 
+def read_moments_since(clean: DataFrame, start: Column) -> DataFrame:
+    """The rows of ``read_moments`` from ``start`` on; of what came before, each visitor's last event is enough."""
+    last = scoring.user_last_action(clean.where(F.col("eventTime") < start)).select(
+        "uid", F.col("ts").alias("eventTime"), F.col("prevEid").alias("eid"), F.col("prevActionType").alias("type")
+    )
+    recent = clean.where(F.col("eventTime") >= start).select("uid", "eventTime", "eid", "type")
+    return read_moments(recent.unionByName(last)).where(F.col("eventTime") >= start)
+
+
 def read_outcomes(clean: DataFrame) -> DataFrame:
     """Reads as in ``read_moments``, with ``failed``: 1 if a ticket followed within the failure threshold."""
     failed = scoring.deflection_verdicts(clean).where("FDefCount = 1").select(
@@ -74,7 +83,10 @@ def learn_risk(history: DataFrame, path: str) -> None:
         return
     own = reads.join(record.withColumnRenamed("eid", "_of"), F.col("eid").eqNullSafe(F.col("_of"))).drop("_of")
     share = (F.col("f") - F.col("failed") + PRIOR * usual) / (F.col("n") - 1 + PRIOR)
-    described = own.withColumns({"article": F.log(share / (1 - share)), "shared": (~F.col("uid").rlike(ACCOUNT)).cast("double")})
+    # stored, as each step of the training reads them again
+    described = stored(own.select(
+        "before", "failed", F.log(share / (1 - share)).alias("article"), (~F.col("uid").rlike(ACCOUNT)).cast("double").alias("shared")
+    ))
     steps = [
         OneHotEncoder(inputCols=["before"], outputCols=["before_is"], handleInvalid="keep"),
         VectorAssembler(inputCols=["article", "shared", "before_is"], outputCol="features"),
@@ -108,4 +120,4 @@ def ticket_risk_scores(spark: SparkSession, folder: str, day: dt.date = dt.date(
     start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp")
     learn_risk(clean.where(F.col("eventTime") < start), path)
     upto = clean.where(F.col("eventTime") < start + F.expr("interval 1 day"))
-    return score_risk(read_moments(upto).where(F.col("eventTime") >= start), path)
+    return score_risk(read_moments_since(upto, start), path)

@@ -133,6 +133,20 @@ def test_risk_scores_beat_the_usual_share(spark, data_dir, tmp_path):
     assert again[some] == scores[some]
 
 
+def test_moments_since_a_time_know_the_event_before(spark):
+    """Activity made up for the test."""
+    start = dt.datetime(2024, 3, 8)
+    events = [(uid, start + dt.timedelta(minutes=m), eid, kind) for uid, m, eid, kind in (
+        ("a", -9000, "f1", "f"), ("a", -5, "i1", "i"), ("a", 0, "f2", "f"), ("a", 0, "f2", "f"), ("a", 3, None, "f"),
+        ("b", -9000, None, "f"), ("b", 7, "f1", "f"), ("c", 1, "f1", "f"), ("d", -1, "f1", "f"),
+    )]
+    clean = spark.createDataFrame(events, "uid string, eventTime timestamp, eid string, type string")
+    since = F.lit(start).cast("timestamp")
+    got = rows_of_spark(risk.read_moments_since(clean, since))
+    assert len(got) == 4
+    assert got == rows_of_spark(risk.read_moments(clean).where(F.col("eventTime") >= since))
+
+
 def test_risk_without_failures(spark, tmp_path):
     schema = "uid string, eventTime timestamp, eid string, type string"
     reads = spark.createDataFrame([("a", dt.datetime(2024, 3, 4), None, "f")], schema)
