@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import Counter
 
-from helpwise.sources.ingest import ingest_deliveries, numbered_lines, read_events_table
+from helpwise.sources.ingest import chunk_rows, ingest_deliveries, numbered_lines, read_events_table
 
 # Made up for the test: awkward but valid CSV content, a blank trailing line,
 # an empty uid next to a missing one, padding and quoting.
@@ -130,3 +130,25 @@ def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
     stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup("many_files") for s in seen.getJobInfo(job).stageIds]
     assert 1 < max(stage.numTasks for stage in stages if stage) <= 4 * cores
     assert read_events_table(spark, table).count() == number
+
+
+def test_delivered_files_are_read_once(spark, tmp_path):
+    files = {f"n/{i}.csv": write(tmp_path / str(i), FILE_A) for i in range(3)}
+    deliveries = spark.createDataFrame([(i, name) for i, name in enumerate(files)], "delivery_id bigint, src_file string").collect()
+    rows = chunk_rows(spark, deliveries, files.get)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan csv") == 1
+    assert sorted((r.delivery_id, r.line_no) for r in rows.collect()) == [(i, n) for i in range(3) for n in (2, 3, 4, 6, 7)]
+
+
+def test_lines_of_a_delivery_in_many_splits_keep_their_numbers(spark, tmp_path):
+    lines = ["ts,uid,eid,type"] + [f"2024-03-04 10:00:00,u_{i},f{i % 13},f" for i in range(3000)]
+    files = {"n/big.csv": write(tmp_path / "big", "\n".join(lines) + "\n")}
+    deliveries = spark.createDataFrame([(1, "n/big.csv"), (2, "n/big.csv")], "delivery_id bigint, src_file string").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r.delivery_id, r.line_no, r.uid) for r in chunk_rows(spark, deliveries, files.get).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(d, i + 2, f"u_{i}") for d in (1, 2) for i in range(3000)]
